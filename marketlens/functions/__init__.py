@@ -6,6 +6,8 @@ from marketlens.functions.columns import (
     exact_ratio,
     minute_field,
     elapsed_minutes,
+    parse_day_first,
+    strip_space,
     month_start_instant,
     utc_date,
     utc_instant,
@@ -18,6 +20,8 @@ __all__ = [
     "exact_ratio",
     "minute_field",
     "elapsed_minutes",
+    "parse_day_first",
+    "strip_space",
     "month_start_instant",
     "utc_date",
     "utc_instant",

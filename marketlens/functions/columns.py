@@ -91,3 +91,20 @@ def minute_field(later: Column | str, earlier: Column | str) -> Column:
 def elapsed_minutes(later: Column | str, earlier: Column | str) -> Column:
     """Elapsed time from ``earlier`` to ``later`` in minutes, fractions kept."""
     return F.timestamp_diff("SECOND", _col(earlier), _col(later)) / F.lit(60.0)
+
+
+# Day-first text timestamp: dd/MM/yyyy HH:mm:ss.
+_DAY_FIRST = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2})$"
+
+
+def parse_day_first(c: Column | str) -> Column:
+    """Parse ``dd/MM/yyyy HH:mm:ss`` text as a zoneless TIMESTAMP_NTZ.
+
+    Text of another shape, or naming an impossible date such as 31/02, gives NULL rather
+    than failing the job. No time zone is involved.
+    """
+    c = strip_space(c)
+    part = [F.regexp_extract(c, _DAY_FIRST, i).cast("int") for i in range(1, 7)]
+    day, month, year, hour, minute, second = part
+    parsed = F.try_make_timestamp_ntz(year, month, day, hour, minute, second.cast("decimal(8,6)"))
+    return F.when(c.rlike(_DAY_FIRST), parsed)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -53,10 +54,12 @@ class Store:
         return f"{self.root}/exports/{name}"
 
     def exists(self, spark: SparkSession, name: str) -> bool:
-        jvm = spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jpath)
+        """True when table ``name`` was completely written (its commit marker exists)."""
+        try:
+            spark.read.format("text").load(self.path(name) + "/_SUCCESS")
+        except AnalysisException:
+            return False
+        return True
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.read.parquet(self.path(name))
