@@ -33,8 +33,8 @@ def _norm(v):
         return _norm(v.tolist())
     if hasattr(v, "to_pydatetime"):
         v = v.to_pydatetime()
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        v = v.replace(tzinfo=None) - (v.utcoffset() or 0)
+    if getattr(v, "tzinfo", None) is not None:
+        v = (v - v.utcoffset()).replace(tzinfo=None)
     return v
 
 
