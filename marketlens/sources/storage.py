@@ -61,6 +61,17 @@ class Store:
             return False
         return True
 
+    def has_data(self, spark: SparkSession, name: str) -> bool:
+        """True when table ``name`` holds readable Parquet data.
+
+        For tables written by dynamic partition overwrite, which leaves no commit marker.
+        """
+        try:
+            spark.read.parquet(self.path(name)).schema
+        except AnalysisException:
+            return False
+        return True
+
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.read.parquet(self.path(name))
 
