@@ -7,10 +7,14 @@ for the histograms and the purchase frequency.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.operators import clickstream as ops
-from marketlens.sources.events import read_web_events
+from marketlens.sources.events import events_load, read_web_events
+from marketlens.sources.storage import default_store
 
 
 def session_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +71,53 @@ def approx_monthly_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_product_views_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.approx_product_views_quantiles(read_web_events(spark, data_dir))
+
+
+REPORTS = {
+    "sessions_by_browser": lambda ev, s, e, e2: ops.sessions_by_browser(ev, s, e, distinct_ids=False),
+    "visitor_mix": lambda ev, s, e, e2: ops.visitor_mix(ev, s, e, distinct_ids=False),
+    "bounce_by_visitor_type": lambda ev, s, e, e2: ops.bounce_by_visitor_type(ev, s, e, distinct_ids=False),
+    "guest_bounce_by_source": lambda ev, s, e, e2: ops.guest_bounce_by_source(ev, s, e, distinct_ids=False),
+    "conversion_by_source": lambda ev, s, e, e2: ops.conversion_by_source(ev, s, e, distinct_ids=False),
+    "cumulative_conversion": lambda ev, s, e, e2: ops.cumulative_conversion(ev, s, e, distinct_ids=False),
+    "monthly_funnel": lambda ev, s, e, e2: ops.monthly_funnel(ev, s, e),
+    "funnel_totals": lambda ev, s, e, e2: ops.funnel_totals(ev, s, e),
+    "product_views_histogram": lambda ev, s, e, e2: ops.product_views_histogram(ev, s, e2, distinct_ids=False),
+    "cart_size_histogram": lambda ev, s, e, e2: ops.cart_size_histogram(ev, s, e2, distinct_ids=False),
+    "purchase_frequency": lambda ev, s, e, e2: ops.purchase_frequency(ev, s, e2, distinct_ids=False),
+}
+
+
+def run_reports(
+    spark: SparkSession,
+    data_dir: str,
+    start: str = ops.DEFAULT_START,
+    end: str = ops.DEFAULT_END,
+    long_end: str = ops.DEFAULT_LONG_END,
+) -> DataFrame:
+    """Load the clean event table once, then store the eleven traffic reports for charting.
+
+    Copies are removed once, by the load; every report then reads the stored, date
+    partitioned table without another de-duplication shuffle. Each report is a small
+    aggregate and is written as one file under ``reports/<name>`` in the data folder's
+    store. Returns one row per report: its name, row count and location.
+    """
+    store = default_store(spark, data_dir)
+    events = events_load(read_web_events(spark, data_dir), store)
+    written = []
+    for name, build in REPORTS.items():
+        table = f"reports/{name}"
+        store.overwrite(build(events, start, end, long_end).coalesce(1), table)
+        written.append((name, table))
+    summaries = [
+        store.read(spark, table).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("report"), "rows", F.lit(store.path(table)).alias("location")
+        )
+        for name, table in written
+    ]
+    return reduce(DataFrame.unionByName, summaries)
+
+
+def clickstream_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eleven traffic reports for the standard period, stored for charting."""
+    return run_reports(spark, data_dir)
