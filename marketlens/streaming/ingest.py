@@ -104,7 +104,9 @@ class EventIngest:
             F.count_if(F.col("event_type") == "purchase").alias("purchases"),
         )
         _replace_batch(conversion.select("*", tag), self.store, CONVERSION, [BATCH])
-        _replace_batch(new.select("*", tag), self.store, EVENTS, ["event_date", BATCH])
+        # Rebalanced on the date so each date lands in a few well-sized files per batch.
+        events = new.select("*", tag).hint("rebalance", "event_date")
+        _replace_batch(events, self.store, EVENTS, ["event_date", BATCH])
 
     # -- running ---------------------------------------------------------------
 
