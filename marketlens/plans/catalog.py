@@ -14,6 +14,7 @@ from marketlens.plans import clickstream, diner, forecasting, kitchen, loads, st
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "session_facts": clickstream.session_facts,
     "sessions_by_browser": clickstream.sessions_by_browser,
+    "sessions_by_source": clickstream.sessions_by_source,
     "visitor_mix": clickstream.visitor_mix,
     "bounce_by_visitor_type": clickstream.bounce_by_visitor_type,
     "guest_bounce_by_source": clickstream.guest_bounce_by_source,
@@ -46,10 +47,12 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "top_item": diner.top_item,
     "favorite_items": diner.favorite_items,
     "favorite_item_lists": diner.favorite_item_lists,
+    "favorite_item_lists_least": diner.favorite_item_lists_least,
     "first_item_after_join": diner.first_item_after_join,
     "first_basket_since_join": diner.first_basket_since_join,
     "item_before_join": diner.item_before_join,
     "basket_before_join": diner.basket_before_join,
+    "basket_before_join_latest": diner.basket_before_join_latest,
     "pre_member_spend": diner.pre_member_spend,
     "loyalty_points": diner.loyalty_points,
     "promo_points": diner.promo_points,

@@ -121,3 +121,8 @@ def run_reports(
 def clickstream_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eleven traffic reports for the standard period, stored for charting."""
     return run_reports(spark, data_dir)
+
+
+def sessions_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session starts in the period per traffic source (the browser report on another dimension)."""
+    return ops.sessions_by_dimension(read_web_events(spark, data_dir), dim="traffic_source")

@@ -82,3 +82,14 @@ def promo_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_loyalty_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.customer_loyalty_profile(*_tables(spark, data_dir))
+
+
+def favorite_item_lists_least(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's lowest per-dish purchase count and the dishes bought that rarely."""
+    sales, menu, _ = _tables(spark, data_dir)
+    return ops.favorite_item_lists(sales, menu, least=True)
+
+
+def basket_before_join_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each member's last purchase day before joining, with everything bought that day."""
+    return ops.basket_before_join(*_tables(spark, data_dir), pick="latest")
