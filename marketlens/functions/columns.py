@@ -39,9 +39,10 @@ def id_list(c: Column | str) -> Column:
     """Parse a comma-separated id list such as ``'1, 4,4'`` into ``array<int>``.
 
     Spaces around ids are ignored, repeats are kept, empty entries are dropped. NULL stays NULL.
+    Only native array functions are used, so the expression is compiled with its stage.
     """
-    parts = F.transform(F.split(_col(c), ","), lambda x: strip_space(x).try_cast("int"))
-    return F.filter(parts, lambda x: x.isNotNull())
+    parts = F.array_remove(F.split(F.regexp_replace(_col(c), r"\s+", ""), ","), "")
+    return F.array_compact(parts.try_cast("array<int>"))
 
 
 def utc_instant(day: str | date) -> Column:

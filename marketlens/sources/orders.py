@@ -103,20 +103,30 @@ def _parsed_deliveries(raw: DataFrame) -> DataFrame:
     )
 
 
-def _bad_fields() -> F.Column:
-    """Names of the fields whose text is present but does not parse."""
-    checks = [
-        ("pickup_time", F.col("_pickup").isNotNull() & F.col("_pickup_ts").isNull()),
-        ("distance", F.col("_distance").isNotNull() & F.col("_distance_km").isNull()),
-        ("duration", F.col("_duration").isNotNull() & F.col("_duration_min").isNull()),
-    ]
-    return F.filter(F.array(*[F.when(c, F.lit(n)) for n, c in checks]), lambda x: x.isNotNull())
+_CHECKS = (
+    ("pickup_time", "_pickup", "_pickup_ts"),
+    ("distance", "_distance", "_distance_km"),
+    ("duration", "_duration", "_duration_min"),
+)
+
+
+def _unparsed(text: str, value: str) -> F.Column:
+    return F.col(text).isNotNull() & F.col(value).isNull()
+
+
+def _is_bad() -> F.Column:
+    """True when any field's text is present but does not parse (plain boolean logic,
+    so the filter stays inside whole-stage code generation)."""
+    out = F.lit(False)
+    for _, text, value in _CHECKS:
+        out = out | _unparsed(text, value)
+    return out
 
 
 def clean_deliveries(raw: DataFrame) -> DataFrame:
     """Accepted deliveries: typed pickup time, distance (km) and duration (whole minutes)."""
-    parsed = _parsed_deliveries(raw).withColumn("_bad", _bad_fields())
-    return parsed.where(F.size("_bad") == 0).select(
+    parsed = _parsed_deliveries(raw)
+    return parsed.where(~_is_bad()).select(
         "order_id",
         "runner_id",
         F.col("_pickup_ts").alias("pickup_time"),
@@ -128,10 +138,9 @@ def clean_deliveries(raw: DataFrame) -> DataFrame:
 
 def quarantined_deliveries(raw: DataFrame) -> DataFrame:
     """Rows with a present value that does not parse, raw values kept, plus the reason."""
-    parsed = _parsed_deliveries(raw).withColumn("_bad", _bad_fields())
-    return parsed.where(F.size("_bad") > 0).select(
-        *raw.columns, F.array_join("_bad", ",").alias("unparseable_fields")
-    )
+    parsed = _parsed_deliveries(raw)
+    reasons = F.concat_ws(",", *[F.when(_unparsed(text, value), F.lit(name)) for name, text, value in _CHECKS])
+    return parsed.where(_is_bad()).select(*raw.columns, reasons.alias("unparseable_fields"))
 
 
 def deliveries_load(

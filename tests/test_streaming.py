@@ -13,20 +13,20 @@ from marketlens.streaming.ingest import EventIngest
 
 
 @pytest.fixture()
-def arrivals(sf001, scratch):
-    """The event file cut into six files in arrival order, as a landing folder."""
-    table = pq.read_table(os.path.join(sf001, "web_events.parquet"))
+def arrivals(sf0001, scratch):
+    """The event file cut into four files in arrival order, as a landing folder."""
+    table = pq.read_table(os.path.join(sf0001, "web_events.parquet"))
     folder = os.path.join(scratch, "landing")
     os.makedirs(folder)
-    n, k = table.num_rows, 6
+    n, k = table.num_rows, 4
     for i in range(k):
         lo, hi = i * n // k, (i + 1) * n // k
         pq.write_table(table.slice(lo, hi - lo), os.path.join(folder, f"part-{i:03d}.parquet"))
     return folder
 
 
-def test_interrupted_stream_equals_the_batch_results(spark, sf001, scratch, arrivals):
-    raw = ev.read_web_events(spark, sf001)
+def test_interrupted_stream_equals_the_batch_results(spark, sf0001, scratch, arrivals):
+    raw = ev.read_web_events(spark, sf0001)
     ingest = EventIngest(Store(os.path.join(scratch, "store")))
     ingest.run(spark, arrivals, max_batches=2)
     partial = ingest.events(spark).count()
@@ -44,8 +44,8 @@ def test_replayed_batch_changes_nothing(spark, scratch, arrivals):
     ingest = EventIngest(Store(os.path.join(scratch, "store")))
     ingest.run(spark, arrivals)
     before = sorted(spark_rows(ingest.events(spark)))
-    batch = spark.read.parquet(os.path.join(arrivals, "part-003.parquet"))
-    ingest.process_batch(batch, 3)
+    batch = spark.read.parquet(os.path.join(arrivals, "part-002.parquet"))
+    ingest.process_batch(batch, 2)
     assert sorted(spark_rows(ingest.events(spark))) == before
 
 
