@@ -33,7 +33,7 @@ from marketlens.functions.columns import exact_ratio, utc_month_start
 from marketlens.operators import clickstream as ops
 from marketlens.sources.events import EVENT_COLUMNS, clean_events
 from marketlens.sources.schemas import WEB_EVENTS
-from marketlens.sources.storage import Store, ensure_checkpoint_dir
+from marketlens.sources.storage import Store
 
 EVENTS = "stream_events"
 FUNNEL = "funnel_sessions"
@@ -88,11 +88,10 @@ class EventIngest:
         return rows.join(seen, ["event_date", "id"], "left_anti")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        ensure_checkpoint_dir(spark)
         tag = F.lit(batch_id).cast("long").alias(BATCH)
-        # Materialised once: the anti-join reads the table this batch then writes to.
-        new = self._new_rows(batch, batch_id).checkpoint()
+        # Kept for the two writes that use it. Recomputing it, after a lost executor, gives
+        # the same rows: it reads only earlier batches' partitions, never this batch's.
+        new = self._new_rows(batch, batch_id).persist()
         sessions = batch.groupBy("session_id").agg(
             F.min("created_at").alias("first_ts"),
             *[F.max(F.col("event_type") == s).alias(f"has_{s}") for s in ops.FUNNEL_STEPS],
@@ -107,6 +106,7 @@ class EventIngest:
         # Rebalanced on the date so each date lands in a few well-sized files per batch.
         events = new.select("*", tag).hint("rebalance", "event_date")
         _replace_batch(events, self.store, EVENTS, ["event_date", BATCH])
+        new.unpersist()
 
     # -- running ---------------------------------------------------------------
 
