@@ -9,6 +9,7 @@ from marketlens.functions.columns import (
     parse_day_first,
     strip_space,
     month_start_instant,
+    period_start_instant,
     utc_date,
     utc_instant,
     utc_month_start,
@@ -23,6 +24,7 @@ __all__ = [
     "parse_day_first",
     "strip_space",
     "month_start_instant",
+    "period_start_instant",
     "utc_date",
     "utc_instant",
     "utc_month_start",

@@ -65,7 +65,24 @@ def utc_month_start(ts: Column | str) -> Column:
 
 def month_start_instant(ts: Column | str) -> Column:
     """The TIMESTAMP at 00:00 UTC on the first day of the UTC month of ``ts``."""
-    return F.timestamp_seconds(F.unix_date(utc_month_start(ts)).cast("long") * 86_400)
+    return period_start_instant(ts, "month")
+
+
+def period_start_instant(ts: Column | str, grain: str = "month") -> Column:
+    """The TIMESTAMP at 00:00 UTC starting the UTC ``grain`` (month, week or day) of ``ts``.
+
+    Weeks start on Monday.
+    """
+    day = utc_date(ts)
+    if grain == "month":
+        start = F.trunc(day, "month")
+    elif grain == "week":
+        start = F.trunc(day, "week")
+    elif grain == "day":
+        start = day
+    else:
+        raise ValueError("grain must be 'month', 'week' or 'day'")
+    return F.timestamp_seconds(F.unix_date(start).cast("long") * 86_400)
 
 
 def exact_ratio(numerator: Column | str, denominator: Column | str, places: int = 4) -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import (
     exact_ratio,
-    month_start_instant,
+    period_start_instant,
     utc_instant,
     utc_month_start,
 )
@@ -176,26 +176,27 @@ def _cohort_purchases(events: DataFrame, starts: DataFrame, columns: list[str],
 
 
 def cumulative_conversion(events: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END,
-                          distinct_ids: bool = True) -> DataFrame:
+                          distinct_ids: bool = True, grain: str = "month") -> DataFrame:
     """Running session starts and cohort purchases per source by month, and their ratio.
 
     Both sides are aggregated to (source, month) before the running sums, so the windows
     run over a few rows per source instead of over raw events. A purchase falls in the
     month of its own time; a month with starts but no purchases of its own gets NULL
-    purchases (no carrying forward); months without starts are dropped.
+    purchases (no carrying forward); months without starts are dropped. ``grain`` may be
+    'week' or 'day' instead of 'month'; the column keeps the name ``event_month``.
     """
     starts = _starts(events, start, end, ["session_id", "traffic_source", "created_at"], distinct_ids)
     running = Window.partitionBy("traffic_source").orderBy("event_month").rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     sessions = (
-        starts.groupBy("traffic_source", month_start_instant("created_at").alias("event_month"))
+        starts.groupBy("traffic_source", period_start_instant("created_at", grain).alias("event_month"))
         .agg(F.count(F.lit(1)).alias("n"))
         .select("traffic_source", "event_month", F.sum("n").over(running).alias("running_session"))
     )
     purchases = (
         _cohort_purchases(events, starts, ["traffic_source", "created_at"], distinct_ids)
-        .groupBy("traffic_source", month_start_instant("created_at").alias("event_month"))
+        .groupBy("traffic_source", period_start_instant("created_at", grain).alias("event_month"))
         .agg(F.count(F.lit(1)).alias("n"))
         .select("traffic_source", "event_month", F.sum("n").over(running).alias("running_purchase_session"))
     )

@@ -1,7 +1,8 @@
 """Courier sign-ups and delivery performance over clean lines and clean deliveries.
 
 A delivery is *complete* when pickup time, distance and duration are all present. Joins to
-lines give one term per line, so orders with more pizzas weigh more in the averages.
+lines give one term per line, so orders with more pizzas weigh more in the averages;
+``weight="order"`` weighs each delivery once instead.
 Two readings of the order-to-pickup time exist: the minutes *field* of the interval (75
 minutes reads as 15), kept for the reports defined that way, and the real elapsed time.
 Speeds are computed from exact decimal quotients and never fail on a zero duration.
@@ -28,8 +29,19 @@ def uncancelled(deliveries: DataFrame) -> DataFrame:
     return deliveries.where(F.col("cancellation").isNull())
 
 
-def _join_lines(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    return lines.select("order_id", "customer_id", "order_time").join(deliveries, "order_id", "inner")
+def _join_lines(lines: DataFrame, deliveries: DataFrame, weight: str = "line") -> DataFrame:
+    """Deliveries joined to their lines: one row per line, or per order with ``weight="order"``.
+
+    Per-line rows make orders with more pizzas weigh more in later averages; per-order rows
+    (the order's first customer and order time) weigh each delivery once.
+    """
+    cols = lines.select("order_id", "customer_id", "order_time")
+    if weight == "order":
+        cols = cols.groupBy("order_id").agg(F.min("customer_id").alias("customer_id"),
+                                            F.min("order_time").alias("order_time"))
+    elif weight != "line":
+        raise ValueError("weight must be 'line' or 'order'")
+    return cols.join(deliveries, "order_id", "inner")
 
 
 def speed_kmph(distance: Column, duration: Column) -> Column:
@@ -58,9 +70,9 @@ def signups_per_monday_week(runners: DataFrame) -> DataFrame:
     )
 
 
-def pickup_lag(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+def pickup_lag(lines: DataFrame, deliveries: DataFrame, weight: str = "line") -> DataFrame:
     """Per courier, the rounded (half even) mean minutes field of order-to-pickup time."""
-    rows = _join_lines(lines, complete(deliveries))
+    rows = _join_lines(lines, complete(deliveries), weight)
     return rows.groupBy("runner_id").agg(
         F.bround(F.avg(minute_field("pickup_time", "order_time")), 0).cast("double").alias(
             "average_pickup_time_in_minutes"
@@ -68,9 +80,9 @@ def pickup_lag(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
-def pickup_lag_elapsed(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+def pickup_lag_elapsed(lines: DataFrame, deliveries: DataFrame, weight: str = "line") -> DataFrame:
     """Per courier, the mean real order-to-pickup time in minutes, uncancelled orders."""
-    rows = _join_lines(lines, uncancelled(deliveries)).where(F.col("pickup_time").isNotNull())
+    rows = _join_lines(lines, uncancelled(deliveries), weight).where(F.col("pickup_time").isNotNull())
     return rows.groupBy("runner_id").agg(
         F.avg(elapsed_minutes("pickup_time", "order_time")).alias("pickup_time_in_minutes")
     )
@@ -106,9 +118,9 @@ def prep_time_elapsed(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
-def distance_by_customer(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+def distance_by_customer(lines: DataFrame, deliveries: DataFrame, weight: str = "line") -> DataFrame:
     """Per customer, the mean distance (one term per line) in exact decimal, 2 places."""
-    rows = _join_lines(lines, complete(deliveries))
+    rows = _join_lines(lines, complete(deliveries), weight)
     return rows.groupBy("customer_id").agg(
         F.round(F.avg(F.col("distance").cast(DECIMAL)), 2).cast("decimal(38,2)").alias("average_distance_km")
     )

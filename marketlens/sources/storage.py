@@ -90,3 +90,13 @@ def default_store(spark: SparkSession, data_dir: str) -> Store:
     """
     key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
     return Store(os.path.join(shared_dir(spark), "marketlens-store", key))
+
+
+def materialize_table(df: DataFrame, store: Store, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Store a query result as table ``name`` (replacing it) and return the stored table.
+
+    Later jobs read the stored rows instead of recomputing them; the returned DataFrame
+    reads the files, so its lineage starts at the table.
+    """
+    store.overwrite(df, name, partition_by)
+    return store.read(df.sparkSession, name)

@@ -127,3 +127,13 @@ def test_changepoints_follow_the_train_rows(spark):
     # 10 train rows: h = 8, c = 7, positions round(i * 7 / 7) = 1..7.
     span = (d[9] - d[0]).days
     assert stats["changepoints"] == pytest.approx([(d[i] - d[0]).days / span for i in range(1, 8)])
+
+
+def test_wider_coverage_gives_wider_bands(planted_split):
+    from marketlens.operators.forecast.model import prediction_intervals
+
+    models = search.default_models(planted_split)
+    cal = ts.future_calendar(planted_split, 4)
+    narrow = {(r[0], r[1]): r[4] - r[3] for r in prediction_intervals(models, cal).collect()}
+    wide = {(r[0], r[1]): r[4] - r[3] for r in prediction_intervals(models, cal, width=0.95).collect()}
+    assert all(wide[k] >= narrow[k] for k in narrow)

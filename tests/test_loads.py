@@ -86,3 +86,11 @@ def test_profile_counts_add_up(spark, odd_dir):
     rows = column_profile(raw).collect()
     assert len(rows) == 13 and all(r["non_null_count"] + r["null_count"] == total for r in rows)
     assert {r["column_name"]: r["data_type"] for r in rows}["created_at"] == "timestamp"
+
+
+def test_materialized_table_reads_back(spark, sf0001, scratch):
+    from marketlens.sources.storage import materialize_table
+
+    raw = read_table(spark, sf0001, "runner_orders")
+    stored = materialize_table(src.clean_deliveries(raw), Store(scratch), "deliveries")
+    assert sorted(spark_rows(stored)) == sorted(spark_rows(src.clean_deliveries(raw)))

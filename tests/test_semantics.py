@@ -151,3 +151,15 @@ def test_histograms_sum_to_their_cohort(spark, sf001):
     hist = C.product_views_histogram(ev)
     kept = C.product_view_sessions(ev).count()
     assert hist.agg(F.sum("sessions")).first()[0] == kept
+
+
+def test_cumulative_conversion_by_week(spark):
+    ev = _events(spark, [
+        ("a", 1, at(2023, 1, 4), "home", 1),
+        ("a", 2, at(2023, 1, 6), "purchase", 1),
+        ("b", 1, at(2023, 1, 10), "home", 1),
+    ])
+    rows = sorted((r["event_month"].day, r["running_session"], r["running_purchase_session"])
+                  for r in C.cumulative_conversion(ev, grain="week").collect())
+    # 2023-01-02 and 2023-01-09 are the Mondays starting the two weeks.
+    assert rows == [(2, 1, 1), (9, 2, None)]
