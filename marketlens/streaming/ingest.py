@@ -33,12 +33,14 @@ from marketlens.functions.columns import exact_ratio, utc_month_start
 from marketlens.operators import clickstream as ops
 from marketlens.sources.events import EVENT_COLUMNS, clean_events
 from marketlens.sources.schemas import WEB_EVENTS
-from marketlens.sources.storage import Store
+from marketlens.sources.storage import Store, ensure_checkpoint_dir
 
 EVENTS = "stream_events"
 FUNNEL = "funnel_sessions"
 CONVERSION = "conversion_sessions"
 BATCH = "ingest_batch"
+# Batch tag of compacted state rows; stream batches are numbered from 0.
+COMPACTED = -1
 
 
 def event_stream(spark: SparkSession, source_dir: str, pattern: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
@@ -71,6 +73,7 @@ class EventIngest:
         self.store = store
         self.start = start
         self.end = end
+        self.last_batch: int | None = None
 
     # -- per micro-batch -----------------------------------------------------
 
@@ -121,6 +124,9 @@ class EventIngest:
         def handle(batch: DataFrame, batch_id: int) -> None:
             if max_batches is not None and len(seen) >= max_batches:
                 raise _Stopped()
+            if seen:
+                # A new batch starts only after the previous one was committed.
+                self.last_batch = seen[-1]
             self.process_batch(batch, batch_id)
             seen.append(batch_id)
 
@@ -136,6 +142,47 @@ class EventIngest:
         except Exception as err:
             if max_batches is None or "_Stopped" not in str(err):
                 raise
+        else:
+            if seen:
+                self.last_batch = seen[-1]
+
+    # -- compaction --------------------------------------------------------------
+
+    def compact_state(self, spark: SparkSession, through_batch: int | None = None) -> None:
+        """Fold the per-batch rows of the two session-state tables into one row per session.
+
+        The state gains a partition per micro-batch. Compaction merges the partitions of
+        committed batches, up to ``through_batch`` (by default the last batch the latest
+        :meth:`run` finished), into a single partition tagged -1: min and max for the
+        funnel flags, sums for the conversion counts. No stream batch ever writes
+        partition -1, and later partitions are kept as they are, so a replayed batch
+        cannot clash with merged rows and results do not change. The merged table is
+        checkpointed to the reliable checkpoint folder before it replaces the old one.
+        Run it between stream runs.
+        """
+        last = self.last_batch if through_batch is None else through_batch
+        if last is None:
+            return
+        ensure_checkpoint_dir(spark)
+        merges = {
+            FUNNEL: (["session_id"], [F.min("first_ts").alias("first_ts"),
+                                      *[F.max(f"has_{s}").alias(f"has_{s}") for s in ops.FUNNEL_STEPS]]),
+            CONVERSION: (["session_id", "traffic_source"], [F.sum("starts").alias("starts"),
+                                                             F.sum("purchases").alias("purchases")]),
+        }
+        for table, (keys, aggs) in merges.items():
+            if not self.store.has_data(spark, table):
+                continue
+            state = self.store.read(spark, table)
+            merged = (
+                state.where(F.col(BATCH) <= last)
+                .groupBy(*keys)
+                .agg(*aggs)
+                .withColumn(BATCH, F.lit(COMPACTED).cast("long"))
+            )
+            kept = state.where(F.col(BATCH) > last)
+            whole = merged.unionByName(kept.select(*merged.columns)).checkpoint()
+            self.store.overwrite(whole, table, partition_by=[BATCH])
 
     # -- reading the results -----------------------------------------------------
 

@@ -58,3 +58,23 @@ def test_late_copies_in_a_new_file_are_dropped(spark, scratch, arrivals):
     pq.write_table(first.slice(0, 50), os.path.join(arrivals, "part-999.parquet"))
     ingest.run(spark, arrivals)
     assert ingest.events(spark).count() == count
+
+
+def test_compacted_state_gives_the_same_results(spark, scratch, arrivals):
+    store = Store(os.path.join(scratch, "store"))
+    ingest = EventIngest(store)
+    ingest.run(spark, arrivals, max_batches=3)
+    funnel = sorted(spark_rows(ingest.monthly_funnel(spark)))
+    conversion = sorted(spark_rows(ingest.conversion_by_source(spark)), key=repr)
+    ingest.compact_state(spark)
+    sessions = store.read(spark, "funnel_sessions")
+    assert sessions.count() == sessions.select("session_id").distinct().count()
+    assert sorted(spark_rows(ingest.monthly_funnel(spark))) == funnel
+    assert sorted(spark_rows(ingest.conversion_by_source(spark)), key=repr) == conversion
+    # The stream carries on after compaction and still matches the batch results.
+    ingest.run(spark, arrivals)
+    raw = spark.read.parquet(arrivals)
+    assert sorted(spark_rows(ingest.monthly_funnel(spark))) == sorted(spark_rows(C.monthly_funnel(raw)))
+    assert sorted(spark_rows(ingest.conversion_by_source(spark)), key=repr) == sorted(
+        spark_rows(C.conversion_by_source(raw)), key=repr
+    )
