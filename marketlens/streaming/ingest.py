@@ -122,11 +122,11 @@ class EventIngest:
         seen = []
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            if max_batches is not None and len(seen) >= max_batches:
-                raise _Stopped()
             if seen:
                 # A new batch starts only after the previous one was committed.
                 self.last_batch = seen[-1]
+            if max_batches is not None and len(seen) >= max_batches:
+                raise _Stopped()
             self.process_batch(batch, batch_id)
             seen.append(batch_id)
 
