@@ -137,3 +137,25 @@ def test_wider_coverage_gives_wider_bands(planted_split):
     narrow = {(r[0], r[1]): r[4] - r[3] for r in prediction_intervals(models, cal).collect()}
     wide = {(r[0], r[1]): r[4] - r[3] for r in prediction_intervals(models, cal, width=0.95).collect()}
     assert all(wide[k] >= narrow[k] for k in narrow)
+
+
+def test_session_count_forecast_rows_and_counts(spark, sf001):
+    from marketlens.plans.forecasting import session_count_forecast
+    from marketlens.functions.columns import utc_month_start
+    from marketlens.sources.events import read_web_events
+
+    out = session_count_forecast(spark, sf001)
+    starts = (
+        read_web_events(spark, sf001).where("sequence_number = 1").dropDuplicates(["id"])
+        .groupBy("traffic_source", utc_month_start("created_at").alias("month")).count()
+    )
+    history = {(r[0], r[1]): r[2] for r in starts.collect()}
+    rows = out.collect()
+    got = {(r["traffic_source"], r["month"]): r["sessions"] for r in rows if r["sessions"] is not None}
+    assert got == history
+    for source in {s for s, _ in history}:
+        months = sorted(m for s, m in history if s == source)
+        future = sorted(r["month"] for r in rows if r["traffic_source"] == source and r["sessions"] is None)
+        assert len(future) == 6 and future[0] > months[-1]
+    assert all(r["yhat_lower"] <= r["yhat"] <= r["yhat_upper"] for r in rows)
+    assert len(rows) == len({(r["traffic_source"], r["month"]) for r in rows})
