@@ -20,7 +20,7 @@ def _toppings(toppings: DataFrame) -> DataFrame:
 
 def _sorted_names(entries: Column) -> Column:
     """Names of an array of (topping_id, topping_name) structs in id order."""
-    return F.transform(F.array_sort(entries), lambda e: e["topping_name"])
+    return F.array_sort(entries).getField("topping_name")
 
 
 def recipe_ingredients(recipes: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
@@ -73,19 +73,20 @@ def top_exclusion(lines: DataFrame, toppings: DataFrame) -> DataFrame:
 def line_labels(lines: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
     """A label per line such as 'Harbour - Exclude Feta - Extra Basil, Rocket'.
 
-    The label keeps the source format's spacing: an unchanged pizza ends with a space and
+    The label keeps its established spacing: an unchanged pizza ends with a space and
     an extras-only label has two spaces before the dash. Exclusions and extras are sets
     here (repeats and unknown ids ignored), written in topping id order. Each line
     explodes its tagged ids with ``explode_outer`` (an unchanged line yields one empty
     entry), the ids are looked up, and one aggregate per line builds the label.
     """
     named = lines.join(names.select("pizza_id", "pizza_name"), "pizza_id", "inner")
-    tagged = F.concat(
-        F.transform(F.array_distinct(F.coalesce(id_list("exclusions"), F.array().cast("array<int>"))),
-                    lambda i: F.struct(F.lit("E").alias("kind"), i.alias("topping_id"))),
-        F.transform(F.array_distinct(F.coalesce(id_list("extras"), F.array().cast("array<int>"))),
-                    lambda i: F.struct(F.lit("X").alias("kind"), i.alias("topping_id"))),
-    )
+    empty = F.array().cast("array<int>")
+
+    def tag(column: str, kind: str) -> Column:
+        ids = F.array_distinct(F.coalesce(id_list(column), empty))
+        return F.arrays_zip(F.array_repeat(F.lit(kind), F.size(ids)).alias("kind"), ids.alias("topping_id"))
+
+    tagged = F.concat(tag("exclusions", "E"), tag("extras", "X"))
     entries = named.select("order_id", "line_no", "pizza_name", F.explode_outer(tagged).alias("e")).select(
         "order_id", "line_no", "pizza_name", F.col("e.kind").alias("kind"), F.col("e.topping_id").alias("topping_id")
     )
@@ -122,17 +123,12 @@ def topping_quantities(lines: DataFrame, recipes: DataFrame) -> DataFrame:
     base = F.array_except("recipe_ids", F.coalesce(id_list("exclusions"), empty))
     extra = F.array_distinct(F.coalesce(id_list("extras"), empty))
     with_sets = with_recipe.withColumn("_base", base).withColumn("_extra", extra)
-    q = F.transform(
-        F.array_union("_base", "_extra"),
-        lambda i: F.struct(
-            i.alias("topping_id"),
-            (F.array_contains("_base", i).cast("int") + F.array_contains("_extra", i).cast("int")).alias("q"),
-        ),
-    )
     keep = [c for c in lines.columns]
-    return with_sets.select(*keep, F.explode(q).alias("t")).select(
-        *keep, F.col("t.topping_id").alias("topping_id"), F.col("t.q").alias("q")
-    )
+    listed = with_sets.select(*keep, "_base", "_extra", F.explode(F.array_union("_base", "_extra")).alias("topping_id"))
+    q = F.array_contains("_base", F.col("topping_id")).cast("int") + F.array_contains(
+        "_extra", F.col("topping_id")
+    ).cast("int")
+    return listed.select(*keep, "topping_id", q.alias("q"))
 
 
 def line_ingredients(lines: DataFrame, names: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
