@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.sources.storage import ensure_checkpoint_dir
 
 
+def join_groups(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Join the groups of rows a[i] and b[i] for every i; ``root[row]`` is a group's first row."""
+    while len(a):
+        x, y = root[a], root[b]
+        np.minimum.at(root, np.maximum(x, y), np.minimum(x, y))
+        while not np.array_equal(root, up := root[root]):
+            root[:] = up
+        apart = root[a] != root[b]
+        a, b = a[apart], b[apart]
+
+
 def _lowest(links: DataFrame) -> DataFrame:
     return links.groupBy("a").agg(F.min("b").alias("low"))
 

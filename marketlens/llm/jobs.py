@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import passages, pieces, secrets, simhash, token_files, toxicity
+from marketlens.llm import page_text, passages, pieces, secrets, simhash, token_files, toxicity, vectors
 from marketlens.sources.storage import default_store
 from marketlens.sources.tables import table_path
 
@@ -86,3 +86,15 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     items = read_corpus(spark, data_dir, "benchmark").select("item_id", "text")
     found = passages.find_passages(docs, items)
     return found.withColumnsRenamed({"text_id": "doc_id", "passage_id": "item_id"})
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's number of near-duplicates with its label, and the group it is in."""
+    rows = read_corpus(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    return vectors.near_duplicate_vectors(rows).withColumnRenamed("id", "vec_id")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page and its length."""
+    pages = read_corpus(spark, data_dir, "pages").select("page_id", "url", "html")
+    return page_text.extract_text(pages).withColumn("n_chars", F.length("text").cast("long"))

@@ -16,12 +16,11 @@ from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.components import connected_components
+from marketlens.llm.components import connected_components, join_groups
 from marketlens.llm.terms import joined_words, split_words
 from marketlens.llm.xxh64 import xxh64
 from marketlens.sources.storage import ensure_checkpoint_dir
@@ -93,7 +92,7 @@ class VantageTree:
     def leaves(self, prints: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
         """(fingerprint index, leaf) for every leaf within ``reach`` bits of a fingerprint."""
         rows, nodes = np.arange(len(prints)), np.zeros(len(prints), dtype=np.int64)
-        while len(self.points) and (not len(nodes) or nodes[0] < len(self.points)) and len(nodes):
+        while len(nodes) and nodes[0] < len(self.points):  # all nodes are on one level
             far = np.bitwise_count((prints[rows] ^ self.points[nodes]) & self.mask).astype(np.int16)
             near, away = far - reach <= self.radii[nodes], far + reach > self.radii[nodes]
             rows = np.concatenate([rows[near], rows[away]])
@@ -127,12 +126,7 @@ def spanning_links(prints: np.ndarray, keys: np.ndarray, distance: int) -> tuple
             break
         a = at[root[at] != root[at + step]]
         a = a[np.bitwise_count(prints[a] ^ prints[a + step]) <= distance]
-        while len(a):
-            x, y = root[a], root[a + step]
-            np.minimum.at(root, np.maximum(x, y), np.minimum(x, y))
-            while not np.array_equal(root, up := root[root]):
-                root = up
-            a = a[root[a] != root[a + step]]
+        join_groups(root, a, a + step)
     moved = np.flatnonzero(root != np.arange(len(root)))
     return order[moved], order[root[moved]]
 
@@ -200,9 +194,9 @@ def near_duplicates(
     ensure_checkpoint_dir(spark)
     key, body = (F.col(f"`{c}`") for c in texts.columns[:2])
 
-    @F.pandas_udf("long")
-    def simhash(column: pd.Series) -> pd.Series:
-        return pd.Series(fingerprints(pa.Array.from_pandas(column, type=pa.string()), size).view(np.int64))
+    @F.arrow_udf("long")
+    def simhash(column: pa.Array) -> pa.Array:
+        return pa.array(fingerprints(column, size).view(np.int64))
 
     rows = texts.select(key.cast("long").alias("id"), simhash(body).alias("print")).checkpoint()
     prints = rows.where("id is not null").groupBy("print").agg(F.min("id").alias("id")).checkpoint()

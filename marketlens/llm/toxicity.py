@@ -14,7 +14,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -180,8 +179,8 @@ def score(texts: DataFrame, model: FactorizationMachine) -> DataFrame:
     """
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def toxicity(column: pd.Series) -> pd.Series:
-        return pd.Series(shared.value.scores(pa.Array.from_pandas(column, type=pa.string())))
+    @F.arrow_udf("double")
+    def toxicity(column: pa.Array) -> pa.Array:
+        return pa.array(shared.value.scores(column))
 
     return texts.withColumn("toxicity", toxicity(F.col("text")))
