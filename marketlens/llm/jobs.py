@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import page_text, passages, pieces, secrets, simhash, token_files, toxicity, vectors
+from marketlens.llm import licenses, page_text, passages, pieces, quality, secrets, simhash, token_files, toxicity, vectors
 from marketlens.sources.storage import default_store
 from marketlens.sources.tables import table_path
 
@@ -17,7 +17,7 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def _tokenizer_file(name: str) -> str:
+def tokenizer_file(name: str) -> str:
     """A vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -36,7 +36,7 @@ def similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of the piece ids of every document and of their decoding."""
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
-    model = pieces.read_model(_tokenizer_file("piece_bpe_32k.model"))
+    model = pieces.read_model(tokenizer_file("piece_bpe_32k.model"))
     rows = pieces.decode_pieces(pieces.encode_pieces(docs, model), model)
     return rows.select(
         "doc_id",
@@ -76,7 +76,7 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents' token ids to ORC files and report each document's place in them."""
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
     folder = default_store(spark, data_dir).path("document_tokens")
-    token_files.write_token_files(docs, token_files.read_tokenizer(_tokenizer_file("byte_bpe_50k.json")), folder)
+    token_files.write_token_files(docs, token_files.read_tokenizer(tokenizer_file("byte_bpe_50k.json")), folder)
     return token_files.read_token_index(spark, folder).withColumnRenamed("id", "doc_id")
 
 
@@ -98,3 +98,18 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page and its length."""
     pages = read_corpus(spark, data_dir, "pages").select("page_id", "url", "html")
     return page_text.extract_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices in the documents, with the share of the notice's wording present."""
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
+    return licenses.find_licenses(docs).withColumnRenamed("text_id", "doc_id")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, and whether it is good enough to keep."""
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text", "lang", "source", "n_chars")
+    labels = read_corpus(spark, data_dir, "labels").where(~_held_out(F.col("doc_id")))
+    scored = quality.score_quality(docs, labels.select("doc_id", "quality"))
+    return scored.select(
+        F.col("id").alias("doc_id"), _held_out(F.col("id")).alias("held_out"), "score", (F.col("score") >= 0.5).alias("kept"))

@@ -120,11 +120,12 @@ def train(
     table = rng.normal(0, 0.01, (len(used), FACTORS + 1))
     table[:, 0] = 0
     bias, bias_seen, seen = 0.0, 1e-6, np.full(table.shape, 1e-6)
+    weight = np.where(labels == 1, np.sqrt(len(labels) / positive - 1), 1.0)  # lifts the rarer class halfway
     for _ in range(epochs):
         for chosen in np.array_split(rng.permutation(len(labels)), max(1, len(labels) // 64)):
             own = values.of(chosen, first)
             margin, joint = _margins(bias, table, own)
-            slope = (1 / (1 + np.exp(-margin)) - labels[chosen]) / len(chosen)
+            slope = (1 / (1 + np.exp(-margin)) - labels[chosen]) * weight[chosen] / len(chosen)
             pull = slope[own.rows] * own.shares
             grad = np.empty((len(pull), FACTORS + 1))
             grad[:, 0] = pull
