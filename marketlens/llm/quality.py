@@ -54,17 +54,17 @@ def content_features(column: pa.Array) -> np.ndarray:
         *shares, np.bincount(owner, repeats, len(column)) / n, distinct, np.minimum(length, 40), np.log1p(words.counts)])
 
 
-def _logistic(rows: np.ndarray, labels: np.ndarray, weights: np.ndarray | None = None, ridge: float = 1.0) -> np.ndarray:
-    """Coefficients, the constant first, by Newton steps with a ridge penalty."""
+def _logistic(rows: np.ndarray, labels: np.ndarray, weights: np.ndarray, start: np.ndarray, ridge: float = 1.0) -> np.ndarray:
+    """Coefficients, the constant first, by Newton steps from ``start`` with a ridge penalty."""
     x = np.column_stack([np.ones(len(rows)), rows])
-    beta, weights = np.zeros(x.shape[1]), np.ones(len(rows)) if weights is None else weights
+    beta = start.copy()
     penalty = np.diag([1e-3, *np.full(rows.shape[1], ridge)])
     for _ in range(25):
         p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
         slope = x.T @ (weights * (p - labels)) + penalty @ beta
         step = np.linalg.solve((x * (weights * p * (1 - p))[:, None]).T @ x + penalty, slope)
         beta -= step
-        if np.abs(step).max() < 1e-6:
+        if np.abs(step).max() < 1e-3:
             break
     return beta
 
@@ -108,12 +108,12 @@ def co_train(views: list[np.ndarray], labels: np.ndarray, unlabelled: list[np.nd
             rows = np.vstack([scaled[view][~apart], pool[view][known]])
             marks = np.concatenate([labels[~apart], lent[view][known]])
             weights = np.concatenate([np.ones((~apart).sum()), np.full(known.sum(), 0.5)])
-            model.coefficients[view] = _logistic(rows, marks, weights)
+            model.coefficients[view] = _logistic(rows, marks, weights, model.coefficients[view])
         for view in (0, 1):
             p = 1 / (1 + np.exp(-model._odds(view, unlabelled[view])))
             lent[1 - view] = np.where(p >= SURE, 1, np.where(p <= 1 - SURE, 0, -1))
     odds = np.column_stack([model._odds(v, views[v][apart]) for v in (0, 1)])
-    model.joint = _logistic(odds, labels[apart])
+    model.joint = _logistic(odds, labels[apart], np.ones(len(odds)), model.joint)
     return model
 
 
