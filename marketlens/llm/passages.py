@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.terms import Words, shingle_hashes, split_words
+from marketlens.llm.terms import Words, shingle_hashes, slices, split_words
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
@@ -120,17 +120,19 @@ def candidates(index: PassageIndex, hashes: np.ndarray, first: np.ndarray) -> se
 def _search(batches: Iterator[pa.RecordBatch], shared: Broadcast, size: int, containment: float):
     index: PassageIndex = shared.value
     for batch in batches:
-        words = split_words(batch.column(1))
-        hits = defaultdict(list)
-        for text, k in candidates(index, *shingle_hashes(words, size)):
-            hits[text].append(k)
-        rows = []
-        for text in sorted(hits):
-            own = _word_shingles(words, text, size)
-            for k in sorted(hits[text]):
-                share = len(index.shingles[k] & own) / len(index.shingles[k])
-                if share >= containment:
-                    rows.append((batch.column(0)[text].as_py(), index.ids[k], share))
+        rows, begin = [], 0
+        for part in slices(batch.column(1)):
+            words = split_words(part)
+            hits = defaultdict(list)
+            for text, k in candidates(index, *shingle_hashes(words, size)):
+                hits[text].append(k)
+            for text in sorted(hits):
+                own = _word_shingles(words, text, size)
+                for k in sorted(hits[text]):
+                    share = len(index.shingles[k] & own) / len(index.shingles[k])
+                    if share >= containment:
+                        rows.append((batch.column(0)[begin + text].as_py(), index.ids[k], share))
+            begin += len(part)
         columns = list(zip(*rows, strict=True)) if rows else [[], [], []]
         yield pa.RecordBatch.from_arrays(
             [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.float64())],

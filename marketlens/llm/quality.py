@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.terms import split_words, utf8_column
+from marketlens.llm.terms import slices, split_words, utf8_column
 
 LABELLED_ROWS = 10_000
 UNLABELLED_ROWS = 10_000
@@ -122,7 +122,7 @@ def _with_views(documents: DataFrame, text: str, metadata: list[str], size: str)
 
     @F.arrow_udf("array<double>")
     def content(column: pa.Array) -> pa.Array:
-        rows = content_features(column)
+        rows = np.vstack([np.zeros((0, CONTENT_FEATURES)), *(content_features(part) for part in slices(column))])
         return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]), pa.array(rows.ravel()))
 
     # Categories are hashed to buckets; the size enters with its logarithm.

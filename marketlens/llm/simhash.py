@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components, join_groups
-from marketlens.llm.terms import joined_words, split_words
+from marketlens.llm.terms import joined_words, slices, split_words
 from marketlens.llm.xxh64 import xxh64
 from marketlens.sources.storage import ensure_checkpoint_dir
 
@@ -196,7 +196,8 @@ def near_duplicates(
 
     @F.arrow_udf("long")
     def simhash(column: pa.Array) -> pa.Array:
-        return pa.array(fingerprints(column, size).view(np.int64))
+        parts = [fingerprints(part, size) for part in slices(column)]
+        return pa.array(np.concatenate([np.zeros(0, np.uint64), *parts]).view(np.int64))
 
     rows = texts.select(key.cast("long").alias("id"), simhash(body).alias("print")).checkpoint()
     prints = rows.where("id is not null").groupBy("print").agg(F.min("id").alias("id")).checkpoint()

@@ -6,6 +6,7 @@ work on whole columns at once, so a task spends its time in NumPy and not per wo
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +16,7 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 _STEP = np.uint64(0xC2B2AE3D27D4EB4F)
 _BLOCK_BYTES = 1 << 20
+SLICE_BYTES = 2 << 20
 
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -41,6 +43,17 @@ def utf8_column(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
     return np.frombuffer(data, dtype=np.uint8)[rows[0] : rows[-1]], rows - rows[0]
 
 
+def slices(column: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Runs of whole texts of about ``size`` bytes, so that the arrays made of them stay small."""
+    for chunk in column.chunks if isinstance(column, pa.ChunkedArray) else [column]:
+        _, rows = utf8_column(chunk)
+        begin = 0
+        while begin < len(chunk):
+            end = max(begin + 1, int(np.searchsorted(rows, rows[begin] + size, side="right")) - 1)
+            yield chunk.slice(begin, end - begin)
+            begin = end
+
+
 @dataclass
 class Words:
     """The words of several texts, in order. Word i is ``data[starts[i]:ends[i]]``."""

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.terms import split_words
+from marketlens.llm.terms import slices, split_words
 
 PREFIXES = (4, 5, 7, None)
 BUCKET_BITS = 20
@@ -41,7 +41,8 @@ class FactorizationMachine:
 
     def scores(self, column: pa.Array | pa.ChunkedArray) -> np.ndarray:
         """Probability of the positive class for every text of a column."""
-        return 1 / (1 + np.exp(-_margins(self.bias, self.table, _values(column, self.slots))[0]))
+        margins = [_margins(self.bias, self.table, _values(part, self.slots))[0] for part in slices(column)]
+        return 1 / (1 + np.exp(-np.concatenate([np.zeros(0), *margins])))
 
 
 @dataclass
@@ -111,7 +112,12 @@ def train(
     if not 0 < positive < len(labels):
         share = (positive + 0.5) / (len(labels) + 1)
         return FactorizationMachine(float(np.log(share / (1 - share))), slots, np.zeros((0, FACTORS + 1)))
-    values = _values(column, np.arange(1 << BUCKET_BITS, dtype=np.int32))
+    parts, texts = [], 0
+    for part in slices(column):
+        own = _values(part, np.arange(1 << BUCKET_BITS, dtype=np.int32))
+        parts.append((own.rows + texts, own.terms.astype(np.int32), own.shares.astype(np.float32)))
+        texts += len(part)
+    values = _Values(texts, *(np.concatenate(c) for c in zip(*parts, strict=True)))
     used = _telling_terms(values, labels, min_texts, least_z)
     slots[used] = np.arange(len(used))
     known = slots[values.terms] >= 0
