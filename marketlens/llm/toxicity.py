@@ -156,7 +156,7 @@ def fit(texts: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Facto
     other, label = (F.col(f"`{c}`") for c in labels.columns[:2])
     marked = labels.select(other.alias("id"), label.cast("int").alias("label")).where("id is not null and label in (0, 1)")
     chosen = marked.dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(rows)
-    sample = texts.select(key.alias("id"), text.alias("text")).join(chosen, "id").orderBy(F.xxhash64("id"), "id", "text")
+    sample = texts.select(key.alias("id"), text.alias("text")).join(chosen, "id").orderBy(F.xxhash64("id"), "id", F.xxhash64("text"))
 
     def fit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = [pa.RecordBatch.from_pydict({"text": pa.array([], pa.string()), "label": pa.array([], pa.int32())})]
