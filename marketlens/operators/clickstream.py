@@ -338,6 +338,22 @@ def monthly_funnel(events: DataFrame, start: str = DEFAULT_START, end: str = DEF
     return funnel_by_month(funnel_sessions(events, start, end, steps), steps)
 
 
+def funnel_by_source(events: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END,
+                     steps: tuple[str, ...] = FUNNEL_STEPS) -> DataFrame:
+    """The monthly funnel split by traffic source, for the sessions of :func:`monthly_funnel`.
+
+    A session's source is that of its first event (sequence number 1, the smallest id if it
+    has several), NULL without one. Found in the same aggregate as the steps.
+    """
+    first = F.when(F.col("sequence_number") == 1, F.struct("id", "traffic_source"))
+    sessions = events.groupBy("session_id").agg(
+        F.min("created_at").alias("first_ts"), F.min(first)["traffic_source"].alias("traffic_source"),
+        *[F.max(F.col("event_type") == s).alias(f"has_{s}") for s in steps])
+    kept = sessions.where(in_period("first_ts", start, end)).withColumn("month", utc_month_start("first_ts"))
+    return kept.groupBy("month", "traffic_source").agg(*_funnel_measures(steps)).select(
+        F.date_format("month", "yyyy-MMM").alias("year_mmm"), "traffic_source", *FUNNEL_COUNTS, *_funnel_rates())
+
+
 def funnel_totals(events: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END,
                   steps: tuple[str, ...] = FUNNEL_STEPS) -> DataFrame:
     """The funnel's nine measures over the whole period as ``(metric, value)`` rows."""

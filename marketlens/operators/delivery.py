@@ -196,8 +196,8 @@ def runner_scorecard(
 ) -> DataFrame:
     """One row per courier in runners or deliveries with every performance measure.
 
-    Each measure is one aggregate by ``runner_id`` over deliveries (or deliveries joined to
-    their lines or ratings); the pieces are small per-courier tables joined on the key.
+    Each measure is one aggregate by ``runner_id`` over deliveries, deliveries joined to
+    their lines, or ratings, which count whether or not their delivery parsed; the pieces are small per-courier tables joined on the key.
     """
     d = deliveries
     per_delivery = d.groupBy("runner_id").agg(
@@ -220,9 +220,7 @@ def runner_scorecard(
         .agg(F.avg(elapsed_minutes("pickup_time", "order_time")).alias("avg_pickup_minutes"))
     )
     rated = (
-        ratings.select("order_id", "rating")
-        .join(d.select("order_id", "runner_id"), "order_id", "inner")
-        .groupBy("runner_id")
+        ratings.groupBy("runner_id")
         .agg(
             F.count("rating").alias("rated_orders"),
             F.round(F.avg(F.col("rating").cast(DECIMAL)), 2).cast("double").alias("avg_rating"),

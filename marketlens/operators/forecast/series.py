@@ -23,8 +23,6 @@ YEARLY_ORDER = 10
 MONTHLY_ORDER = 5
 MAX_CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
-# Yearly terms are fitted only to series whose training months span two years or more.
-YEARLY_MIN_DAYS = 730
 
 
 def parse_series(raw: DataFrame) -> DataFrame:
@@ -113,8 +111,8 @@ def seasonal_features(df: DataFrame, period: float = MONTH_DAYS, order: int = MO
 
 
 def scaled_time(ds: Column, ds0: Column, span_days: Column) -> Column:
-    """Time scaled so the first train date is 0 and the last is 1."""
-    return F.datediff(ds, ds0) / span_days
+    """Time scaled so the first train date is 0 and the last is 1; 0 throughout for a single date."""
+    return F.when(span_days > 0, F.datediff(ds, ds0) / span_days).otherwise(F.lit(0.0))
 
 
 def hinges(t: Column, changepoints: Column) -> Column:
@@ -129,23 +127,16 @@ def trend_features(calendar: DataFrame, stats: DataFrame, min_train: int = 2) ->
     return rows.select("series_id", "ds", t.alias("t"), "changepoints", hinges(t, F.col("changepoints")).alias("hinges"))
 
 
-def yearly_order(span_days: Column, order: int = YEARLY_ORDER) -> Column:
-    """Yearly Fourier order for a series: ``order`` with two years of training data, else 0."""
-    return F.when(span_days >= YEARLY_MIN_DAYS, F.lit(order)).otherwise(F.lit(0))
-
-
 def model_features(rows: DataFrame, stats: DataFrame, monthly: bool, min_train: int = 2) -> DataFrame:
     """Rows ``(series_id, ds, ...)`` with the model's design features for their series.
 
-    ``t`` and ``hinges`` from the series' train statistics, ``yearly`` Fourier terms (empty
-    for series shorter than two years) and ``monthly`` terms when ``monthly`` is set.
+    ``t`` and ``hinges`` from the series' train statistics, ``yearly`` Fourier terms, and
+    ``monthly`` terms when ``monthly`` is set.
     """
     eligible = stats.where(F.col("n_train") >= min_train)
     joined = rows.join(eligible, "series_id", "inner")
     t = scaled_time(F.col("ds"), F.col("ds0"), F.col("span_days"))
-    yearly = F.when(F.col("span_days") >= YEARLY_MIN_DAYS, fourier(F.col("ds"), YEAR_DAYS, YEARLY_ORDER)).otherwise(
-        F.array().cast("array<double>")
-    )
+    yearly = fourier(F.col("ds"), YEAR_DAYS, YEARLY_ORDER)
     monthly_f = fourier(F.col("ds"), MONTH_DAYS, MONTHLY_ORDER) if monthly else F.array().cast("array<double>")
     return joined.withColumns(
         {"t": t, "hinges": hinges(t, F.col("changepoints")), "yearly": yearly, "monthly": monthly_f}

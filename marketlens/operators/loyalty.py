@@ -30,8 +30,18 @@ def _name_of(picked: DataFrame, menu: DataFrame, cols: Sequence[str] = ("custome
     return named.select(*cols, "product_name")
 
 
+def _counted(sales: DataFrame) -> DataFrame:
+    """One row per customer, day and product, with the number of equal sales in ``times``.
+
+    Counted before any join, so a customer with a large share of all sales reaches it as a
+    few rows.
+    """
+    return sales.groupBy("customer_id", "order_date", "product_id").agg(F.count(F.lit(1)).alias("times"))
+
+
 def _member_sales(sales: DataFrame, members: DataFrame) -> DataFrame:
-    return sales.join(members.select("customer_id", "join_date"), "customer_id", "inner")
+    """Members' counted sales with the join date."""
+    return _counted(sales).join(members.select("customer_id", "join_date"), "customer_id", "inner")
 
 
 def _earliest_sale(sales: DataFrame) -> DataFrame:
@@ -161,13 +171,14 @@ def _basket_on_first_day(
     ``(customer_id, order_date)``, so a busy customer's sales spread over many join keys.
     The list keeps one entry per sale, sorted, without products missing from the menu.
     """
-    kept = _member_sales(sales, members).where(condition).select("customer_id", "order_date", "product_id")
+    kept = _member_sales(sales, members).where(condition).select("customer_id", "order_date", "product_id", "times")
     day = F.max("order_date") if latest else F.min("order_date")
     days = kept.groupBy("customer_id").agg(day.alias("order_date"))
     basket = kept.join(days, ["customer_id", "order_date"], "left_semi")
     named = basket.join(menu.select("product_id", "product_name"), "product_id", "left")
+    repeated = F.when(F.col("product_name").isNotNull(), F.array_repeat("product_name", F.col("times").cast("int")))
     return named.groupBy("customer_id", "order_date").agg(
-        F.array_sort(F.collect_list("product_name")).alias("product_name")
+        F.array_sort(F.flatten(F.collect_list(repeated))).alias("product_name")
     )
 
 
@@ -193,7 +204,7 @@ def pre_member_spend(sales: DataFrame, menu: DataFrame, members: DataFrame) -> D
     return (
         _priced(kept, menu)
         .groupBy("customer_id")
-        .agg(F.count(F.lit(1)).alias("quantity"), F.sum("price").cast(MONEY).alias("amount"))
+        .agg(F.sum("times").alias("quantity"), F.sum(F.col("price") * F.col("times")).cast(MONEY).alias("amount"))
     )
 
 
@@ -249,7 +260,7 @@ def promo_points(
     priced = _priced(kept.where(counted), menu)
     doubled = F.col("product_id").isin(*bonus_products) | first_week
     return priced.groupBy("customer_id").agg(
-        F.sum(points(F.col("price"), doubled, rate, multiplier)).cast(MONEY).alias("total_point")
+        F.sum(points(F.col("price") * F.col("times"), doubled, rate, multiplier)).cast(MONEY).alias("total_point")
     )
 
 
@@ -269,15 +280,15 @@ def customer_loyalty_profile(
     are joined on ``customer_id``. Members without sales appear through a full outer join.
     """
     m = members.select("customer_id", "join_date")
-    rows = _priced(sales.join(m, "customer_id", "left"), menu)
+    rows = _priced(_counted(sales).join(m, "customer_id", "left"), menu).withColumn("paid", F.col("price") * F.col("times"))
     counted, first_week = promo_window(F.col("order_date"), F.col("join_date"), days)
     bonus = F.col("product_id").isin(*bonus_products)
     per_customer = rows.groupBy("customer_id").agg(
-        F.sum("price").cast(MONEY).alias("total_amount"),
+        F.sum("paid").cast(MONEY).alias("total_amount"),
         F.count_distinct("order_date").alias("visited_days"),
         F.min(F.struct("order_date", "product_id")).alias("first_sale"),
-        F.sum(points(F.col("price"), bonus, rate, multiplier)).cast(MONEY).alias("total_points"),
-        F.sum(F.when(counted, points(F.col("price"), bonus | first_week, rate, multiplier)))
+        F.sum(points(F.col("paid"), bonus, rate, multiplier)).cast(MONEY).alias("total_points"),
+        F.sum(F.when(counted, points(F.col("paid"), bonus | first_week, rate, multiplier)))
         .cast(MONEY)
         .alias("promo_points"),
     )

@@ -49,7 +49,7 @@ def revenue_with_extras(lines: DataFrame, deliveries: DataFrame, names: DataFram
     """
     rows = _delivered_named(lines, deliveries, names)
     price = F.when(F.col("_named"), price_of(F.col("pizza_id"), prices, default_price))
-    extras = F.coalesce(F.size(id_list("extras")), F.lit(0))
+    extras = F.coalesce(F.array_size(id_list("extras")), F.lit(0))
     return rows.agg(
         (F.sum(price) + F.lit(extra_fee) * F.sum(extras)).cast("long").alias("profit")
     )

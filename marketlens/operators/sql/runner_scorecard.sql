@@ -40,9 +40,9 @@ lag AS (
     FROM lines JOIN deliveries USING (order_id) WHERE cancellation IS NULL GROUP BY 1
 ),
 rt AS (
-    SELECT d.runner_id, count(r.rating) AS rated_orders,
+    SELECT r.runner_id, count(r.rating) AS rated_orders,
            round(avg(r.rating::DECIMAL(20,6)), 2) AS avg_rating
-    FROM ratings r JOIN deliveries d USING (order_id) GROUP BY 1
+    FROM ratings r GROUP BY 1
 ),
 ids AS (SELECT runner_id FROM runners UNION SELECT runner_id FROM deliveries)
 SELECT ids.runner_id, rn.registration_date,

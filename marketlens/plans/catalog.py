@@ -21,6 +21,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "conversion_by_source": clickstream.conversion_by_source,
     "cumulative_conversion": clickstream.cumulative_conversion,
     "monthly_funnel": clickstream.monthly_funnel,
+    "funnel_by_source": clickstream.funnel_by_source,
     "funnel_totals": clickstream.funnel_totals,
     "product_views_histogram": clickstream.product_views_histogram,
     "cart_size_histogram": clickstream.cart_size_histogram,
@@ -100,6 +101,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "grid_search": forecasting.grid_search,
     "best_parameters": forecasting.best_parameters,
     "actual_vs_forecast": forecasting.actual_vs_forecast,
+    "forecast_coverage": forecasting.forecast_coverage,
     "default_forecast_mape": forecasting.default_forecast_mape,
     "tuned_forecast_job": forecasting.tuned_forecast_job,
     "session_count_forecast": forecasting.session_count_forecast,

@@ -49,6 +49,10 @@ def monthly_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.monthly_funnel(read_web_events(spark, data_dir))
 
 
+def funnel_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.funnel_by_source(read_web_events(spark, data_dir))
+
+
 def funnel_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.funnel_totals(read_web_events(spark, data_dir))
 

@@ -4,16 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens.operators import clickstream
 from marketlens.operators.forecast import search, series as ts
 from marketlens.operators.forecast.model import fit_models as fit, prediction_intervals as intervals
 from marketlens.operators.forecast.model import predict as point_forecast
 from marketlens.sources.events import read_web_events
+from marketlens.sources.files import coerce_types, csv_export, csv_ingest
 from marketlens.sources.storage import default_store
 from marketlens.sources.tables import read_table
 
-REPORT_SCHEMA = "series_id string, ds date, y_forecast double, y_upper double, y_lower double"
+REPORT_SCHEMA = T.StructType([
+    T.StructField("series_id", T.StringType()),
+    T.StructField("ds", T.DateType()),
+    *(T.StructField(name, T.DoubleType()) for name in ("y_forecast", "y_upper", "y_lower")),
+])
 
 
 def _split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +83,12 @@ def actual_vs_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.actual_vs_forecast(split, search.tuned_forecast(split, spark))
 
 
+def forecast_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each series' holdout values inside the tuned model's 80% band."""
+    split = _split(spark, data_dir)
+    return search.forecast_coverage(split, search.tuned_holdout(split, spark))
+
+
 def default_forecast_mape(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.default_forecast_mape(_split(spark, data_dir))
 
@@ -89,8 +101,8 @@ def tuned_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     report = search.forecast_report(search.tuned_forecast(_split(spark, data_dir), spark))
     path = default_store(spark, data_dir).export("tuned_forecast")
-    report.write.mode("overwrite").option("header", True).csv(path)
-    return spark.read.schema(REPORT_SCHEMA).option("header", True).csv(path)
+    csv_export(report, path)
+    return coerce_types(csv_ingest(spark, path, REPORT_SCHEMA), {f.name: f.dataType for f in REPORT_SCHEMA.fields})
 
 
 def session_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +114,7 @@ def session_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("sessions").cast("double").alias("y"),
         F.lit("train").alias("split"),
     )
-    forecast = search.default_forecast(as_series, periods=6)
+    forecast = search.default_forecast(as_series, periods=6, min_train=1)
     out = forecast.select("series_id", "ds", "yhat", "yhat_lower", "yhat_upper").join(
         history.select(F.col("traffic_source").alias("series_id"), F.col("month").alias("ds"), "sessions"),
         ["series_id", "ds"],

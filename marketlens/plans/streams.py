@@ -10,14 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.sources.storage import default_store
+from marketlens.sources.tables import table_path
 from marketlens.streaming.ingest import EventIngest
 
-EVENT_FILES = "web_events.parquet"
-
-
 def _ingest(spark: SparkSession, data_dir: str) -> EventIngest:
     ingest = EventIngest(default_store(spark, data_dir))
-    ingest.run(spark, data_dir, pattern=EVENT_FILES)
+    ingest.run(spark, table_path(data_dir, "web_events"))
     return ingest
 
 

@@ -23,6 +23,7 @@ LINE_ORDER = ("pizza_id", "exclusions", "extras")
 
 # Trailing units accepted after a number, matched in any letter case with any spaces before.
 DISTANCE_UNIT = r"(?i)\s*km$"
+PLAIN_DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"  # no exponent, NaN or type suffix
 DURATION_UNIT = r"(?i)\s*(minutes|minute|mins|min)$"
 
 
@@ -91,12 +92,13 @@ def _parsed_deliveries(raw: DataFrame) -> DataFrame:
     pickup = blank_to_null("pickup_time")
     distance = blank_to_null("distance")
     duration = blank_to_null("duration")
+    kilometres = F.regexp_replace(strip_space(distance), DISTANCE_UNIT, "")
     return raw.select(
         "*",
         pickup.alias("_pickup"),
         parse_day_first(pickup).alias("_pickup_ts"),
         distance.alias("_distance"),
-        F.regexp_replace(strip_space(distance), DISTANCE_UNIT, "").try_cast("double").alias("_distance_km"),
+        F.when(kilometres.rlike(PLAIN_DECIMAL), kilometres.try_cast("double")).alias("_distance_km"),
         duration.alias("_duration"),
         F.regexp_replace(strip_space(duration), DURATION_UNIT, "").try_cast("int").alias("_duration_min"),
         strip_space(blank_to_null("cancellation")).alias("_cancellation"),

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder: ``spark.checkpoint.dir`` as set on the session.
 
-    Falls back to the SQL warehouse folder when no checkpoint folder is configured.
+    A session on one machine may leave it unset and gets the SQL warehouse folder. On a
+    cluster that could be each machine's own disk, so there it is an error.
     """
-    conf = spark.sparkContext.getConf()
-    base = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.conf.get("spark.sql.warehouse.dir")
-    if base.startswith("file:"):
-        base = base[len("file:") :]
-    return base
+    base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    if base:
+        return base
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return spark.conf.get("spark.sql.warehouse.dir")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -33,7 +34,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
-    folder = os.path.join(shared_dir(spark), "rdd-checkpoints")
+    folder = f"{shared_dir(spark).rstrip('/')}/rdd-checkpoints"
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir()
 
@@ -86,10 +87,12 @@ class Store:
 def default_store(spark: SparkSession, data_dir: str) -> Store:
     """The store for jobs over ``data_dir``: one stable folder per input folder.
 
-    Stable, so that a rerun or a restarted stream finds its earlier state.
+    Stable, so that a rerun or a restarted stream finds its earlier state. A URI names the
+    same store from any working directory.
     """
-    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return Store(os.path.join(shared_dir(spark), "marketlens-store", key))
+    whole = data_dir.rstrip("/") if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", data_dir) else os.path.abspath(data_dir)
+    key = hashlib.sha1(whole.encode()).hexdigest()[:12]
+    return Store(f"{shared_dir(spark).rstrip('/')}/marketlens-store/{key}")
 
 
 def materialize_table(df: DataFrame, store: Store, name: str, partition_by: list[str] | None = None) -> DataFrame:

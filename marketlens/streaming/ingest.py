@@ -33,28 +33,26 @@ from marketlens.functions.columns import exact_ratio, utc_month_start
 from marketlens.operators import clickstream as ops
 from marketlens.sources.events import EVENT_COLUMNS, clean_events
 from marketlens.sources.schemas import WEB_EVENTS
-from marketlens.sources.storage import Store, ensure_checkpoint_dir
+from marketlens.sources.storage import Store
 
 EVENTS = "stream_events"
 FUNNEL = "funnel_sessions"
 CONVERSION = "conversion_sessions"
 BATCH = "ingest_batch"
-# Batch tag of compacted state rows; stream batches are numbered from 0.
-COMPACTED = -1
+VERSIONS = "state_versions"
+BATCH_BYTES = 8 << 30
 
 
-def event_stream(spark: SparkSession, source_dir: str, pattern: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
-    """Stream of raw events from Parquet files under ``source_dir``, in arrival order.
+def event_stream(spark: SparkSession, source: str, batch_bytes: int = BATCH_BYTES, files_per_batch: int | None = None) -> DataFrame:
+    """Stream of raw events from ``source``, a Parquet file or a folder of them, oldest first.
 
-    The declared schema is imposed; files are taken oldest first, ``files_per_batch``
-    per micro-batch.
+    The declared schema is imposed. A micro-batch takes files up to ``batch_bytes``, or
+    ``files_per_batch`` files if that is given.
     """
-    return (
-        spark.readStream.schema(WEB_EVENTS)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+    limit = ("maxBytesPerTrigger", batch_bytes) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    # Written as a pattern, since a plain stream path has to be a folder.
+    pattern = f"{source[:-1]}[{source[-1]}]"
+    return spark.readStream.schema(WEB_EVENTS).option("pathGlobFilter", "*.parquet").option(*limit).parquet(pattern)
 
 
 def _replace_batch(df: DataFrame, store: Store, table: str, partition_by: list[str]) -> None:
@@ -82,11 +80,12 @@ class EventIngest:
         rows = clean_events(batch)
         if not self.store.has_data(spark, EVENTS):
             return rows
+        # The batch's dates as literals, a few hundred at most, prune the stored partitions.
+        dates = [r.event_date for r in rows.select("event_date").distinct().collect()]
         seen = (
             self.store.read(spark, EVENTS)
-            .where(F.col(BATCH) < batch_id)
+            .where((F.col(BATCH) < batch_id) & F.col("event_date").isin(dates))
             .select("event_date", "id")
-            .join(rows.select("event_date").distinct(), "event_date", "left_semi")
         )
         return rows.join(seen, ["event_date", "id"], "left_anti")
 
@@ -95,25 +94,27 @@ class EventIngest:
         # Kept for the two writes that use it. Recomputing it, after a lost executor, gives
         # the same rows: it reads only earlier batches' partitions, never this batch's.
         new = self._new_rows(batch, batch_id).persist()
-        sessions = batch.groupBy("session_id").agg(
-            F.min("created_at").alias("first_ts"),
-            *[F.max(F.col("event_type") == s).alias(f"has_{s}") for s in ops.FUNNEL_STEPS],
-        )
-        _replace_batch(sessions.select("*", tag), self.store, FUNNEL, [BATCH])
-        start = (F.col("sequence_number") == 1) & ops.in_period("created_at", self.start, self.end)
-        conversion = new.groupBy("session_id", "traffic_source").agg(
-            F.count_if(start).alias("starts"),
-            F.count_if(F.col("event_type") == "purchase").alias("purchases"),
-        )
-        _replace_batch(conversion.select("*", tag), self.store, CONVERSION, [BATCH])
-        # Rebalanced on the date so each date lands in a few well-sized files per batch.
-        events = new.select("*", tag).hint("rebalance", "event_date")
-        _replace_batch(events, self.store, EVENTS, ["event_date", BATCH])
-        new.unpersist()
+        try:
+            sessions = batch.groupBy("session_id").agg(
+                F.min("created_at").alias("first_ts"),
+                *[F.max(F.col("event_type") == s).alias(f"has_{s}") for s in ops.FUNNEL_STEPS],
+            )
+            _replace_batch(sessions.select("*", tag), self.store, FUNNEL, [BATCH])
+            start = (F.col("sequence_number") == 1) & ops.in_period("created_at", self.start, self.end)
+            conversion = new.groupBy("session_id", "traffic_source").agg(
+                F.count_if(start).alias("starts"),
+                F.count_if(F.col("event_type") == "purchase").alias("purchases"),
+            )
+            _replace_batch(conversion.select("*", tag), self.store, CONVERSION, [BATCH])
+            # Rebalanced on the date so each date lands in a few well-sized files per batch.
+            events = new.select("*", tag).hint("rebalance", "event_date")
+            _replace_batch(events, self.store, EVENTS, ["event_date", BATCH])
+        finally:
+            new.unpersist()
 
     # -- running ---------------------------------------------------------------
 
-    def run(self, spark: SparkSession, source_dir: str, pattern: str = "*.parquet", files_per_batch: int = 1,
+    def run(self, spark: SparkSession, source: str, batch_bytes: int = BATCH_BYTES, files_per_batch: int | None = None,
             max_batches: int | None = None) -> None:
         """Process every file available now, then stop; resumes from the checkpoint.
 
@@ -131,7 +132,7 @@ class EventIngest:
             seen.append(batch_id)
 
         query = (
-            event_stream(spark, source_dir, pattern, files_per_batch)
+            event_stream(spark, source, batch_bytes, files_per_batch)
             .writeStream.foreachBatch(handle)
             .option("checkpointLocation", self.store.checkpoint("event_ingest"))
             .trigger(availableNow=True)
@@ -153,17 +154,15 @@ class EventIngest:
 
         The state gains a partition per micro-batch. Compaction merges the partitions of
         committed batches, up to ``through_batch`` (by default the last batch the latest
-        :meth:`run` finished), into a single partition tagged -1: min and max for the
-        funnel flags, sums for the conversion counts. No stream batch ever writes
-        partition -1, and later partitions are kept as they are, so a replayed batch
-        cannot clash with merged rows and results do not change. The merged table is
-        checkpointed to the reliable checkpoint folder before it replaces the old one.
-        Run it between stream runs.
+        :meth:`run` finished), with min and max for the funnel flags and sums for the
+        conversion counts. The merged rows become a table of their own, and only once that
+        is complete does a row in ``state_versions`` make readers use it in place of those
+        partitions. A stop at any point leaves the old state in force. Run it between
+        stream runs.
         """
         last = self.last_batch if through_batch is None else through_batch
         if last is None:
             return
-        ensure_checkpoint_dir(spark)
         merges = {
             FUNNEL: (["session_id"], [F.min("first_ts").alias("first_ts"),
                                       *[F.max(f"has_{s}").alias(f"has_{s}") for s in ops.FUNNEL_STEPS]]),
@@ -173,16 +172,24 @@ class EventIngest:
         for table, (keys, aggs) in merges.items():
             if not self.store.has_data(spark, table):
                 continue
-            state = self.store.read(spark, table)
-            merged = (
-                state.where(F.col(BATCH) <= last)
-                .groupBy(*keys)
-                .agg(*aggs)
-                .withColumn(BATCH, F.lit(COMPACTED).cast("long"))
-            )
-            kept = state.where(F.col(BATCH) > last)
-            whole = merged.unionByName(kept.select(*merged.columns)).checkpoint()
-            self.store.overwrite(whole, table, partition_by=[BATCH])
+            state = self._state(spark, table).where(F.col(BATCH) <= last)
+            version = f"{table}_through_{last}"
+            if self.store.exists(spark, version):
+                continue
+            self.store.overwrite(state.groupBy(*keys).agg(*aggs).withColumn(BATCH, F.lit(last).cast("long")), version)
+            row = spark.createDataFrame([(table, last)], "state string, through long")
+            row.write.mode("append").parquet(self.store.path(VERSIONS))
+
+    def _state(self, spark: SparkSession, table: str) -> DataFrame:
+        """The latest compacted rows of a state table and those of the batches after it."""
+        state = self.store.read(spark, table)
+        through = None
+        if self.store.has_data(spark, VERSIONS):
+            through = self.store.read(spark, VERSIONS).where(F.col("state") == table).agg(F.max("through")).first()[0]
+        if through is None:
+            return state
+        merged = self.store.read(spark, f"{table}_through_{through}")
+        return merged.unionByName(state.where(F.col(BATCH) > through).select(*merged.columns))
 
     # -- reading the results -----------------------------------------------------
 
@@ -192,7 +199,7 @@ class EventIngest:
 
     def monthly_funnel(self, spark: SparkSession) -> DataFrame:
         """The monthly funnel of everything ingested so far."""
-        partials = self.store.read(spark, FUNNEL)
+        partials = self._state(spark, FUNNEL)
         sessions = partials.groupBy("session_id").agg(
             F.min("first_ts").alias("first_ts"), *[F.max(f"has_{s}").alias(f"has_{s}") for s in ops.FUNNEL_STEPS]
         )
@@ -203,7 +210,7 @@ class EventIngest:
 
     def conversion_by_source(self, spark: SparkSession) -> DataFrame:
         """Conversion by traffic source of everything ingested so far."""
-        partials = self.store.read(spark, CONVERSION)
+        partials = self._state(spark, CONVERSION)
         cohort = partials.groupBy("session_id").agg(F.sum("starts").alias("s")).where(F.col("s") > 0)
         totals = (
             partials.groupBy("traffic_source")

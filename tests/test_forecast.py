@@ -46,7 +46,7 @@ def planted_split(spark):
 def test_solver_recovers_a_planted_line():
     t = np.linspace(0, 1, 40)
     y = 5 + 3 * t
-    _, trend, seasonal, sigma = fit_candidates(
+    _, trend, seasonal, sigma, converged = fit_candidates(
         t, np.zeros((40, 0)), np.zeros((40, 0)), y, np.array([False]), np.array([0.05]), np.array([10.0])
     )
     scale = 8.0

@@ -1,7 +1,7 @@
-"""Loyalty reports on a small hand-worked example.
+"""Loyalty reports on a small hand-worked example, made up for these tests.
 
-Three customers: A and B are members (joined 7 and 9 January 2021), C is not. Product 1
-(sushi) is the bonus dish.
+Kim joined on 10 March and Lou on 30 March; Max isn't a member and bought one dish that the
+menu lacks. Product 1 (tea) is the bonus dish.
 """
 
 import datetime as dt
@@ -12,26 +12,23 @@ import pytest
 from marketlens.operators import loyalty as L
 
 SALES = [
-    ("A", "01-01", 1), ("A", "01-01", 2), ("A", "01-07", 2), ("A", "01-10", 3), ("A", "01-11", 3), ("A", "01-11", 3),
-    ("B", "01-01", 2), ("B", "01-02", 2), ("B", "01-04", 1), ("B", "01-11", 1), ("B", "01-16", 3), ("B", "02-01", 3),
-    ("C", "01-01", 3), ("C", "01-01", 3), ("C", "01-07", 3),
+    ("Kim", "2022-03-02", 2), ("Kim", "2022-03-02", 3), ("Kim", "2022-03-10", 1), ("Kim", "2022-03-14", 2),
+    ("Kim", "2022-03-14", 2), ("Kim", "2022-04-01", 3),
+    ("Lou", "2022-03-05", 3), ("Lou", "2022-03-05", 3), ("Lou", "2022-03-28", 1), ("Lou", "2022-04-02", 2),
+    ("Max", "2022-03-09", 1), ("Max", "2022-03-11", 9),
 ]
-
-
-def d(md: str) -> dt.date:
-    return dt.date.fromisoformat(f"2021-{md}")
+day = dt.date.fromisoformat
 
 
 @pytest.fixture(scope="module")
 def tables(spark):
-    sales = spark.createDataFrame(
-        [(c, d(x), p) for c, x, p in SALES], "customer_id string, order_date date, product_id int"
-    )
+    sales = spark.createDataFrame([(c, day(x), p) for c, x, p in SALES], "customer_id string, order_date date, product_id int")
     menu = spark.createDataFrame(
-        [(1, "sushi", Decimal("10.00")), (2, "curry", Decimal("15.00")), (3, "ramen", Decimal("12.00"))],
+        [(1, "tea", Decimal("3.00")), (2, "stew", Decimal("9.50")), (3, "bread", Decimal("2.25"))],
         "product_id int, product_name string, price decimal(18,2)",
     )
-    members = spark.createDataFrame([("A", d("01-07")), ("B", d("01-09"))], "customer_id string, join_date date")
+    members = spark.createDataFrame(
+        [("Kim", day("2022-03-10")), ("Lou", day("2022-03-30"))], "customer_id string, join_date date")
     return sales, menu, members
 
 
@@ -40,69 +37,64 @@ def by_customer(df, col):
 
 
 def test_enriched_sales_keeps_every_row(tables):
-    sales, menu, members = tables
-    rows = L.enriched_sales(sales, menu, members).collect()
-    assert len(rows) == 15
-    assert all(r["join_date"] is None for r in rows if r["customer_id"] == "C")
+    rows = L.enriched_sales(*tables).collect()
+    assert len(rows) == 12
+    assert {r["join_date"] for r in rows if r["customer_id"] == "Max"} == {None}
+    assert [r["price"] for r in rows if r["product_id"] == 9] == [None]
 
 
 def test_spend_and_visits(tables):
     sales, menu, _ = tables
-    assert by_customer(L.customer_spend(sales, menu), "total_amount") == {"A": 76, "B": 74, "C": 36}
-    assert by_customer(L.visit_days(sales), "visited_days") == {"A": 4, "B": 6, "C": 2}
+    assert by_customer(L.customer_spend(sales, menu), "total_amount") == {"Kim": 36, "Lou": 17, "Max": 3}
+    assert by_customer(L.visit_days(sales), "visited_days") == {"Kim": 4, "Lou": 3, "Max": 2}
 
 
 def test_first_and_top_items(tables):
     sales, menu, _ = tables
-    # A's first day has sushi (1) and curry (2): the tie goes to the lowest product id.
-    assert by_customer(L.first_item(sales, menu), "product_name") == {"A": "sushi", "B": "curry", "C": "ramen"}
-    assert [tuple(r) for r in L.top_item(sales, menu).collect()] == [(3, "ramen", 8)]
+    # Kim's first day has stew (2) and bread (3), and both sold four times: ties go to the lowest id.
+    assert by_customer(L.first_item(sales, menu), "product_name") == {"Kim": "stew", "Lou": "bread", "Max": "tea"}
+    assert [tuple(r) for r in L.top_item(sales, menu).collect()] == [(2, "stew", 4)]
 
 
 def test_favorites(tables):
     sales, menu, _ = tables
-    fav = sorted((r["customer_id"], r["product_name"]) for r in L.favorite_items(sales, menu).collect())
-    assert fav == [("A", "ramen"), ("B", "curry"), ("B", "ramen"), ("B", "sushi"), ("C", "ramen")]
+    fav = {(r["customer_id"], r["product_name"]) for r in L.favorite_items(sales, menu).collect()}
+    assert fav == {("Kim", "stew"), ("Lou", "bread"), ("Max", "tea"), ("Max", None)}
     lists = {r["customer_id"]: (r["ordered_times"], r["product_name"]) for r in L.favorite_item_lists(sales, menu).collect()}
-    assert lists == {"A": (3, ["ramen"]), "B": (2, ["curry", "ramen", "sushi"]), "C": (3, ["ramen"])}
-    least = by_customer(L.favorite_item_lists(sales, menu, least=True), "product_name")
-    assert least["A"] == ["sushi"]
+    assert lists == {"Kim": (3, ["stew"]), "Lou": (2, ["bread"]), "Max": (1, ["tea"])}
+    assert by_customer(L.favorite_item_lists(sales, menu, least=True), "product_name")["Lou"] == ["stew", "tea"]
 
 
 def test_membership_picks(tables):
-    sales, menu, members = tables
-    assert by_customer(L.first_item_after_join(sales, menu, members), "product_name") == {"A": "ramen", "B": "sushi"}
-    basket = {r["customer_id"]: (r["order_date"], r["product_name"]) for r in
-              L.first_basket_since_join(sales, menu, members).collect()}
-    assert basket == {"A": (d("01-07"), ["curry"]), "B": (d("01-11"), ["sushi"])}
-    assert by_customer(L.item_before_join(sales, menu, members), "product_name") == {"A": "sushi", "B": "curry"}
-    assert by_customer(L.item_before_join(sales, menu, members, pick="latest"), "product_name") == {
-        "A": "sushi", "B": "sushi"}
-    before = {r["customer_id"]: (r["order_date"], r["product_name"]) for r in
-              L.basket_before_join(sales, menu, members).collect()}
-    assert before == {"A": (d("01-01"), ["curry", "sushi"]), "B": (d("01-01"), ["curry"])}
-    latest = {r["customer_id"]: (r["order_date"], r["product_name"]) for r in
-              L.basket_before_join(sales, menu, members, pick="latest").collect()}
-    assert latest["B"] == (d("01-04"), ["sushi"])
+    def baskets(df):
+        return {r["customer_id"]: (str(r["order_date"]), r["product_name"]) for r in df.collect()}
+
+    assert by_customer(L.first_item_after_join(*tables), "product_name") == {"Kim": "stew", "Lou": "stew"}
+    assert baskets(L.first_basket_since_join(*tables)) == {"Kim": ("2022-03-10", ["tea"]), "Lou": ("2022-04-02", ["stew"])}
+    assert by_customer(L.item_before_join(*tables), "product_name") == {"Kim": "stew", "Lou": "bread"}
+    assert by_customer(L.item_before_join(*tables, pick="latest"), "product_name") == {"Kim": "stew", "Lou": "tea"}
+    # Two equal sales on one day stay two entries.
+    assert baskets(L.basket_before_join(*tables)) == {
+        "Kim": ("2022-03-02", ["bread", "stew"]), "Lou": ("2022-03-05", ["bread", "bread"])}
+    assert baskets(L.basket_before_join(*tables, pick="latest"))["Lou"] == ("2022-03-28", ["tea"])
 
 
 def test_spend_before_joining(tables):
-    sales, menu, members = tables
-    rows = {r["customer_id"]: (r["quantity"], r["amount"]) for r in L.pre_member_spend(sales, menu, members).collect()}
-    assert rows == {"A": (2, 25), "B": (3, 40)}
+    rows = {r["customer_id"]: (r["quantity"], r["amount"]) for r in L.pre_member_spend(*tables).collect()}
+    assert rows == {"Kim": (2, Decimal("11.75")), "Lou": (3, Decimal("7.50"))}
 
 
 def test_points(tables):
-    sales, menu, members = tables
-    assert by_customer(L.loyalty_points(sales, menu), "total_points") == {"A": 860, "B": 940, "C": 360}
-    assert by_customer(L.promo_points(sales, menu, members), "total_point") == {"A": 1370, "B": 820}
+    sales, menu, _ = tables
+    assert by_customer(L.loyalty_points(sales, menu), "total_points") == {"Kim": 390, "Lou": 200, "Max": 60}
+    # Kim: 95 + 22.5 before joining, then tea and two stews doubled; Lou: two breads and a bonus tea in March.
+    assert by_customer(L.promo_points(*tables), "total_point") == {"Kim": Decimal("557.5"), "Lou": 105}
 
 
 def test_profile_combines_everything(tables):
-    sales, menu, members = tables
-    rows = {r["customer_id"]: r for r in L.customer_loyalty_profile(sales, menu, members).collect()}
-    assert set(rows) == {"A", "B", "C"}
-    assert rows["A"]["is_member"] and not rows["C"]["is_member"]
-    assert rows["B"]["total_points"] == 940 and rows["B"]["promo_points"] == 820
-    assert rows["C"]["promo_points"] is None and rows["C"]["favorite_items"] == ["ramen"]
-    assert rows["A"]["first_item"] == "sushi" and rows["A"]["visited_days"] == 4
+    rows = {r["customer_id"]: r for r in L.customer_loyalty_profile(*tables).collect()}
+    assert set(rows) == {"Kim", "Lou", "Max"}
+    assert rows["Kim"]["is_member"] and not rows["Max"]["is_member"]
+    assert rows["Kim"]["total_points"] == 390 and rows["Kim"]["promo_points"] == Decimal("557.5")
+    assert rows["Max"]["promo_points"] is None and rows["Max"]["favorite_items"] == ["tea"]
+    assert rows["Kim"]["first_item"] == "stew" and rows["Kim"]["visited_days"] == 4

@@ -36,7 +36,7 @@ def _run_storing(spark, name, data_dir, root):
             recipe, 9, "Everything Feast",
         )
     ingest = EventIngest(store)
-    ingest.run(spark, data_dir, pattern="web_events.parquet")
+    ingest.run(spark, os.path.join(data_dir, "web_events.parquet"))
     if name == "events_stream_load":
         return ingest.events(spark)
     if name == "funnel_stream":

@@ -28,10 +28,10 @@ def arrivals(sf0001, scratch):
 def test_interrupted_stream_equals_the_batch_results(spark, sf0001, scratch, arrivals):
     raw = ev.read_web_events(spark, sf0001)
     ingest = EventIngest(Store(os.path.join(scratch, "store")))
-    ingest.run(spark, arrivals, max_batches=2)
+    ingest.run(spark, arrivals, files_per_batch=1, max_batches=2)
     partial = ingest.events(spark).count()
     assert 0 < partial < raw.select("id").distinct().count()
-    ingest.run(spark, arrivals)
+    ingest.run(spark, arrivals, files_per_batch=1)
     events = ingest.events(spark)
     assert events.count() == events.select("id").distinct().count() == raw.select("id").distinct().count()
     assert sorted(spark_rows(ingest.monthly_funnel(spark))) == sorted(spark_rows(C.monthly_funnel(raw)))
@@ -42,7 +42,7 @@ def test_interrupted_stream_equals_the_batch_results(spark, sf0001, scratch, arr
 
 def test_replayed_batch_changes_nothing(spark, scratch, arrivals):
     ingest = EventIngest(Store(os.path.join(scratch, "store")))
-    ingest.run(spark, arrivals)
+    ingest.run(spark, arrivals, files_per_batch=1)
     before = sorted(spark_rows(ingest.events(spark)))
     batch = spark.read.parquet(os.path.join(arrivals, "part-002.parquet"))
     ingest.process_batch(batch, 2)
@@ -51,28 +51,28 @@ def test_replayed_batch_changes_nothing(spark, scratch, arrivals):
 
 def test_late_copies_in_a_new_file_are_dropped(spark, scratch, arrivals):
     ingest = EventIngest(Store(os.path.join(scratch, "store")))
-    ingest.run(spark, arrivals)
+    ingest.run(spark, arrivals, files_per_batch=1)
     count = ingest.events(spark).count()
     # A later file that re-sends rows from the first file.
     first = pq.read_table(os.path.join(arrivals, "part-000.parquet"))
     pq.write_table(first.slice(0, 50), os.path.join(arrivals, "part-999.parquet"))
-    ingest.run(spark, arrivals)
+    ingest.run(spark, arrivals, files_per_batch=1)
     assert ingest.events(spark).count() == count
 
 
 def test_compacted_state_gives_the_same_results(spark, scratch, arrivals):
     store = Store(os.path.join(scratch, "store"))
     ingest = EventIngest(store)
-    ingest.run(spark, arrivals, max_batches=3)
+    ingest.run(spark, arrivals, files_per_batch=1, max_batches=3)
     funnel = sorted(spark_rows(ingest.monthly_funnel(spark)))
     conversion = sorted(spark_rows(ingest.conversion_by_source(spark)), key=repr)
     ingest.compact_state(spark)
-    sessions = store.read(spark, "funnel_sessions")
-    assert sessions.count() == sessions.select("session_id").distinct().count()
+    sessions = store.read(spark, "funnel_sessions_through_2")
+    assert sessions.count() == sessions.select("session_id").distinct().count() > 0
     assert sorted(spark_rows(ingest.monthly_funnel(spark))) == funnel
     assert sorted(spark_rows(ingest.conversion_by_source(spark)), key=repr) == conversion
     # The stream carries on after compaction and still matches the batch results.
-    ingest.run(spark, arrivals)
+    ingest.run(spark, arrivals, files_per_batch=1)
     raw = spark.read.parquet(arrivals)
     assert sorted(spark_rows(ingest.monthly_funnel(spark))) == sorted(spark_rows(C.monthly_funnel(raw)))
     assert sorted(spark_rows(ingest.conversion_by_source(spark)), key=repr) == sorted(
