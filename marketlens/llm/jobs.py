@@ -3,17 +3,34 @@
 from __future__ import annotations
 
 import os
+import shutil
+import tempfile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import marketlens
 from marketlens.llm import licenses, page_text, passages, pieces, quality, secrets, simhash, token_files, toxicity, vectors
 from marketlens.sources.storage import default_store
 from marketlens.sources.tables import table_path
 
 
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the Python workers once per application, installed there or not."""
+    context = spark.sparkContext
+    if context.applicationId not in _shipped:
+        _shipped.add(context.applicationId)
+        folder = os.path.dirname(os.path.abspath(marketlens.__file__))
+        archive = os.path.join(tempfile.mkdtemp(), "marketlens_package")
+        context.addPyFile(shutil.make_archive(archive, "zip", os.path.dirname(folder), os.path.basename(folder)))
+
+
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A corpus table as it is stored; other columns than the jobs use may follow."""
+    ship_package(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 

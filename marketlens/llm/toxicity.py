@@ -106,11 +106,11 @@ def train(
     """Fit by AdaGrad on the logistic loss.
 
     Without both classes in the labels, the model returns the (smoothed) share of positive
-    labels for any text.
+    labels for any text, a quarter if there are none.
     """
     rng, slots, positive = np.random.default_rng(seed), np.full(1 << BUCKET_BITS, -1, np.int32), labels.sum()
     if not 0 < positive < len(labels):
-        share = (positive + 0.5) / (len(labels) + 1)
+        share = (positive + 0.5) / (len(labels) + 2)
         return FactorizationMachine(float(np.log(share / (1 - share))), slots, np.zeros((0, FACTORS + 1)))
     parts, texts = [], 0
     for part in slices(column):
@@ -172,6 +172,8 @@ def fit(texts: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Facto
 
     fitted = sample.select("text", "label").coalesce(1).mapInArrow(
         fit_all, "bias double, buckets binary, table binary").first()
+    if fitted is None:  # no labelled text
+        return train(pa.array([], pa.string()), np.zeros(0, np.int32))
     slots = np.full(1 << BUCKET_BITS, -1, np.int32)
     used = np.frombuffer(fitted.buckets, np.int64)
     slots[used] = np.arange(len(used))

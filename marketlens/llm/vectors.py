@@ -59,7 +59,7 @@ class Quantizer:
         rng = np.random.default_rng(seed)
         centres = _centres(sample, lists, rng)
         offsets = sample - centres[_squared(sample, centres).argmin(1)]
-        parts = offsets.reshape(len(sample), SUBSPACES, -1).transpose(1, 0, 2)
+        parts = offsets.reshape(len(sample), SUBSPACES, sample.shape[1] // SUBSPACES).transpose(1, 0, 2)
         return Quantizer(sample.shape[1], centres, np.stack([_centres(p, CODEWORDS, rng) for p in parts]))
 
     def nearest_lists(self, points: np.ndarray, probes: int) -> np.ndarray:
@@ -67,13 +67,13 @@ class Quantizer:
 
     def encode(self, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The codes of offsets from a centre, and how far each code is off."""
-        parts = offsets.reshape(len(offsets), SUBSPACES, -1)
+        parts = offsets.reshape(len(offsets), SUBSPACES, offsets.shape[1] // SUBSPACES)
         far = np.stack([_squared(parts[:, s], self.codewords[s]) for s in range(SUBSPACES)])
         return far.argmin(2).T, np.sqrt(far.min(2).sum(0))
 
     def distances(self, offsets: np.ndarray, codes: np.ndarray) -> np.ndarray:
         """Distance of every offset to every code, summed from one table per subspace."""
-        parts = offsets.reshape(len(offsets), SUBSPACES, -1)
+        parts = offsets.reshape(len(offsets), SUBSPACES, offsets.shape[1] // SUBSPACES)
         return np.sqrt(sum(_squared(parts[:, s], self.codewords[s])[:, codes[:, s]] for s in range(SUBSPACES)))
 
 
