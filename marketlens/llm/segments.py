@@ -6,6 +6,7 @@ wherever they stand. Each worker keeps the segments it has met.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable
 
 import numpy as np
@@ -32,7 +33,7 @@ class SegmentEncoder:
         new = [s for s in dict.fromkeys(segments) if s not in known]
         if not new:
             return b"".join(map(known.__getitem__, segments))
-        fresh = {s: np.array(i, dtype=np.int32).tobytes() for s, i in zip(new, self.encode(new), strict=True)}
+        fresh = {s: array("i", i).tobytes() for s, i in zip(new, self.encode(new), strict=True)}
         out = b"".join([known[s] if s in known else fresh[s] for s in segments])
         if len(known) + len(fresh) > CACHE_ENTRIES:
             known.clear()

@@ -6,6 +6,7 @@ Bloom filter, so readers can take stripes in parallel and skip those without the
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from functools import lru_cache
@@ -23,12 +24,15 @@ STRIPE_BYTES = 64 << 20
 ROWS_PER_INDEX = 1_000
 # White space as Unicode defines it: byte-level vocabularies start a token before each run of it.
 _BLANK = "\t-\r \x85\xa0  -     　"
-_SEGMENTS = re.compile(f"[{_BLANK}]*[^{_BLANK}]+|[{_BLANK}]+")
+# A word also ends before a stop or comma, so that it is one segment with and without them.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_SEGMENTS = re.compile(f"[{_BLANK}]*(?:[{_LETTERS}]++(?=[.,])|[^{_BLANK}]+)|[{_BLANK}]+")
 
 
 @lru_cache(2)
 def _encoder(definition: str) -> SegmentEncoder:
     """Encodes segments through the library; texts with special tokens go there whole."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core as it is
     tokenizer = Tokenizer.from_str(definition)
     special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
 
