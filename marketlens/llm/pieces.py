@@ -11,6 +11,7 @@ marked in a bit field and not entered again.
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
 
 import ahocorasick
@@ -110,14 +111,14 @@ class PieceCodec:
                 before, lengths, options = pieces[-1] if pieces else "", longer.get(at, ()), tried.pop()
         return pieces
 
-    def _encode_all(self, segments: list[str]) -> list[list[int]]:
+    def _encode_all(self, segments: list[str]) -> list[bytes]:
         return [
-            [i for p in self.split(s) for i in ([self.ids[p]] if p in self.ids else [self.byte_ids[b] for b in p.encode()])]
+            array("i", [i for p in self.split(s) for i in ([self.ids[p]] if p in self.ids else [self.byte_ids[b] for b in p.encode()])]).tobytes()
             for s in segments
         ]
 
     def encode(self, text: str) -> list[int]:
-        return np.frombuffer(self.encoder.ids(text), np.int32).tolist()
+        return np.frombuffer(self.encoder.ids([text])[0], np.int32).tolist()
 
     def decode(self, ids: list[int]) -> str:
         """The text of the ids; bytes that make no character become replacement signs."""

@@ -10,6 +10,7 @@ import os
 import re
 import zlib
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from marketlens.llm.segments import SegmentEncoder
 END_ID = 0
 STRIPE_BYTES = 64 << 20
 ROWS_PER_INDEX = 1_000
+_SPACE_BYTE = "Ġ"  # how byte-level vocabularies write a space
 # White space as Unicode defines it: byte-level vocabularies start a token before each run of it.
 _BLANK = "\t-\r \x85\xa0  -     　"
 # A word also ends before a stop or comma, so that it is one segment with and without them.
@@ -35,12 +37,29 @@ def _encoder(definition: str) -> SegmentEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core as it is
     tokenizer = Tokenizer.from_str(definition)
     special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    vocabulary = tokenizer.get_vocab()
+    spaced = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+    spaced[[i for token, i in vocabulary.items() if token.startswith(_SPACE_BYTE)]] = True
 
     def split(text: str) -> list[str]:
         return [text] if any(s in text for s in special) else _SEGMENTS.findall(text)
 
-    def encode(segments: list[str]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch_fast(segments, add_special_tokens=False)]
+    def apart(segments: list[str]) -> list[bytes]:
+        return [np.array(e.ids, np.int32).tobytes() for e in tokenizer.encode_batch_fast(segments, add_special_tokens=False)]
+
+    def encode(segments: list[str]) -> list[bytes]:
+        """Segments whose only space is their first character go through the library as one
+        text: there, each begins at a token that starts with a space."""
+        joined = [s for s in segments if s.rfind(" ") == 0]
+        ids = np.array(tokenizer.encode_batch_fast(["".join(joined)], add_special_tokens=False)[0].ids, np.int32)
+        begins = np.flatnonzero(spaced[ids]).tolist() if joined else []
+        if len(begins) != len(joined):
+            return apart(segments)
+        raw, edges = ids.tobytes(), [4 * at for at in [*begins, len(ids)]]
+        found = dict(zip(joined, (raw[a:b] for a, b in pairwise(edges)), strict=True))
+        rest = [s for s in segments if s not in found]
+        found.update(zip(rest, apart(rest), strict=True))
+        return [found[s] for s in segments]
 
     return SegmentEncoder(split, encode)
 
@@ -55,7 +74,8 @@ def write_token_files(texts: DataFrame, tokenizer: str, folder: str, end_id: int
     """Encode every whole text and write ``folder`` anew, sorted by id over all files.
 
     ``texts`` is (id, text) by position. Each row becomes ``id``, ``position`` (ascending in
-    the order of the files) and ``ids``, the text's token ids with ``end_id`` behind them.
+    the order of the files), ``ids``, the text's token ids with ``end_id`` behind them, and
+    ``length``, how many these are, for readers that only count.
     Null and empty texts have the end id only; null ids come first, repeated ids stay apart.
     """
     key, body = (F.col(f"`{c}`") for c in texts.columns[:2])
@@ -68,6 +88,7 @@ def write_token_files(texts: DataFrame, tokenizer: str, folder: str, end_id: int
 
     ordered = texts.select(key.cast("long").alias("id"), body.alias("text")).repartitionByRange("id").sortWithinPartitions("id")
     rows = ordered.select("id", F.monotonically_increasing_id().alias("position"), encode("text").alias("ids"))
+    rows = rows.select("id", "position", F.size("ids").alias("length"), "ids")
     rows.write.mode("overwrite").options(**{
         "orc.stripe.size": STRIPE_BYTES,
         "orc.row.index.stride": ROWS_PER_INDEX,
@@ -92,7 +113,7 @@ def read_token_index(spark: SparkSession, folder: str) -> DataFrame:
     rows = spark.read.orc(folder).select(
         "id", "position", F.shiftright("position", 33).alias("part"),
         F.size("ids").cast("long").alias("n_tokens"), checksum("ids").alias("ids_crc32"))
-    totals = spark.read.orc(folder).groupBy(F.shiftright("position", 33).alias("part")).agg(F.sum(F.size("ids")).alias("total"))
+    totals = spark.read.orc(folder).groupBy(F.shiftright("position", 33).alias("part")).agg(F.sum("length").alias("total"))
     before = totals.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("before"))
     inside = F.sum("n_tokens").over(Window.partitionBy("part").orderBy("position")) - F.col("n_tokens")
     return rows.withColumn("inside", inside).join(before, "part").select(
