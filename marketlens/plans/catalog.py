@@ -26,6 +26,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "product_views_histogram": clickstream.product_views_histogram,
     "cart_size_histogram": clickstream.cart_size_histogram,
     "purchase_frequency": clickstream.purchase_frequency,
+    "abandoned_cart_reminders": clickstream.abandoned_cart_reminders,
+    "repeat_purchase_cohorts": clickstream.repeat_purchase_cohorts,
     "approx_monthly_sessions": clickstream.approx_monthly_sessions,
     "approx_product_views_quantiles": clickstream.approx_product_views_quantiles,
     "events_load": loads.events_load,
@@ -72,6 +74,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "signups_per_monday_week": kitchen.signups_per_monday_week,
     "pickup_lag": kitchen.pickup_lag,
     "pickup_lag_elapsed": kitchen.pickup_lag_elapsed,
+    "pickup_lag_per_order": kitchen.pickup_lag_per_order,
     "prep_time": kitchen.prep_time,
     "prep_time_elapsed": kitchen.prep_time_elapsed,
     "distance_by_customer": kitchen.distance_by_customer,

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import clickstream as ops
+from marketlens.operators import shoppers
 from marketlens.sources.events import events_load, read_web_events
 from marketlens.sources.storage import default_store
 
@@ -69,6 +70,16 @@ def purchase_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.purchase_frequency(read_web_events(spark, data_dir))
 
 
+def abandoned_cart_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members to remind of a cart they left, with the products they had looked at."""
+    return shoppers.abandoned_carts(read_web_events(spark, data_dir))
+
+
+def repeat_purchase_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether new customers come back: buyers per month since their first purchase."""
+    return shoppers.repeat_purchase_cohorts(read_web_events(spark, data_dir))
+
+
 def approx_monthly_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.approx_monthly_sessions(read_web_events(spark, data_dir))
 

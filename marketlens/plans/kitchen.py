@@ -109,6 +109,11 @@ def pickup_lag_elapsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.pickup_lag_elapsed(_lines(spark, data_dir), _deliveries(spark, data_dir))
 
 
+def pickup_lag_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean minutes from order to pickup per courier, an order with many pizzas counting once."""
+    return delivery.pickup_lag_elapsed(_lines(spark, data_dir), _deliveries(spark, data_dir), weight="order")
+
+
 def prep_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.prep_time(_lines(spark, data_dir), _deliveries(spark, data_dir))
 
