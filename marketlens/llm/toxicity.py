@@ -1,8 +1,9 @@
 """Toxicity score: a factorization machine over hashed word terms.
 
 A text's terms are the hashed beginnings of its words at several lengths and the words
-themselves. A term's value is its share of the text's words, in per cent. Only terms whose
-share differs clearly between the classes of the training texts enter the model. On top of
+themselves. A term's value is its share of the text's words, in per cent. How far a term may
+move the score depends on the evidence for it in the training texts: a term of a few toxic
+texts counts a little, and one that stands in both classes alike is left out. On top of
 one weight per term the model learns a short vector per term; the dot product of two vectors
 is the weight of the two terms standing in one text, so an insult beside the mention of a
 group can count for more than the sum of both.
@@ -25,6 +26,8 @@ BUCKET_BITS = 20
 FACTORS = 4
 TRAINING_ROWS = 8_000
 TRAINING_BYTES = 24_000_000
+# Standard errors of a term's log odds from which it is learnt at full pace.
+FULL_EVIDENCE = 5.0
 _SALT = 0x9E3779B97F4A7C15
 
 
@@ -85,26 +88,26 @@ def _margins(bias: float, table: np.ndarray, values: _Values) -> tuple[np.ndarra
     return bias + sums[:, 0] + 0.5 * ((sums[:, 1:] ** 2).sum(axis=1) - squares), sums[:, 1:]
 
 
-def _telling_terms(values: _Values, labels: np.ndarray, min_texts: int, least_z: float) -> np.ndarray:
-    """Terms whose mean share differs between the classes by ``least_z`` standard errors."""
+def _evidence(values: _Values, labels: np.ndarray, min_texts: int) -> np.ndarray:
+    """Per term, by how many standard errors its smoothed log odds differ between the classes.
+
+    Counts texts and not shares, so that a word seen in a few texts of one class only stands out.
+    """
     size, positive = 1 << BUCKET_BITS, labels[values.rows] == 1
-    texts = np.bincount(values.terms, minlength=size)
-    means, errors = [], []
-    for own, n in ((positive, labels.sum()), (~positive, len(labels) - labels.sum())):
-        shares = np.minimum(values.shares[own], 2.0)
-        mean = np.bincount(values.terms[own], shares, size) / n
-        means.append(mean)
-        errors.append((np.bincount(values.terms[own], shares**2, size) / n - mean**2) / n)
-    z = np.abs(means[0] - means[1]) / np.sqrt(errors[0] + errors[1] + 1e-12)
-    return np.flatnonzero((texts >= min_texts) & (z >= least_z))
+    own, other = (np.bincount(values.terms[k], minlength=size) for k in (positive, ~positive))
+    cells = [own + 0.5, labels.sum() - own + 0.5, other + 0.5, len(labels) - labels.sum() - other + 0.5]
+    odds = np.log(cells[0] / cells[1]) - np.log(cells[2] / cells[3])
+    return np.where(own + other >= min_texts, np.abs(odds) / np.sqrt(sum(1 / c for c in cells)), 0.0)
 
 
 def train(
     column: pa.Array | pa.ChunkedArray, labels: np.ndarray, epochs: int = 30, rate: float = 0.1,
-    decay: float = 1e-4, min_texts: int = 3, least_z: float = 4.0, seed: int = 11,
+    decay: float = 3e-3, min_texts: int = 2, least_z: float = 2.0, seed: int = 11, odds: float | None = None,
 ) -> FactorizationMachine:
-    """Fit by AdaGrad on the logistic loss.
+    """Fit by AdaGrad on the logistic loss, with terms of little evidence held back.
 
+    ``odds`` are those of a positive label among all texts, if the given ones are a sample that
+    has more of one class; the bias is then corrected for it.
     Without both classes in the labels, the model returns the (smoothed) share of positive
     labels for any text, a quarter if there are none.
     """
@@ -118,10 +121,13 @@ def train(
         parts.append((own.rows + texts, own.terms.astype(np.int32), own.shares.astype(np.float32)))
         texts += len(part)
     values = _Values(texts, *(np.concatenate(c) for c in zip(*parts, strict=True)))
-    used = _telling_terms(values, labels, min_texts, least_z)
+    evidence = _evidence(values, labels, min_texts)
+    used = np.flatnonzero(evidence >= least_z)
+    pace = np.minimum(1, evidence[used] / FULL_EVIDENCE) ** 2
     slots[used] = np.arange(len(used))
     known = slots[values.terms] >= 0
     values = _Values(len(labels), values.rows[known], slots[values.terms[known]], values.shares[known])
+    values.shares = values.shares * pace[values.terms]
     first = np.searchsorted(values.rows, np.arange(len(labels) + 1))
     table = rng.normal(0, 0.01, (len(used), FACTORS + 1))
     table[:, 0] = 0
@@ -142,21 +148,29 @@ def train(
             table[terms] -= rate * step / np.sqrt(seen[terms])
             bias_seen += slope.sum() ** 2
             bias -= rate * slope.sum() / np.sqrt(bias_seen)
-    return FactorizationMachine(float(bias), slots, table)
+    if odds is not None:  # the weights lift the rarer class halfway, so half of the difference remains
+        bias += 0.5 * np.log(odds * (len(labels) / positive - 1))
+    return FactorizationMachine(float(bias), slots, table * pace[:, None])
 
 
 def fit(texts: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> FactorizationMachine:
-    """Train on at most ``rows`` labelled texts, picked by the hash of their id.
+    """Train on at most ``rows`` labelled texts: as many of the rarer class as of the other, or all.
 
-    ``texts`` is (id, text) and ``labels`` (id, 0/1 label) by position. The sample is hashed
-    and fitted in one task, which takes whole texts until ``TRAINING_BYTES`` are reached, so
-    that its size is bounded for any input.
+    ``texts`` is (id, text) and ``labels`` (id, 0/1 label) by position. Within a class the hash
+    of the id decides. The sample is hashed and fitted in one task, which takes whole texts
+    until ``TRAINING_BYTES`` are reached, so that its size is bounded for any input.
     """
     key, text = (F.col(f"`{c}`") for c in texts.columns[:2])
     other, label = (F.col(f"`{c}`") for c in labels.columns[:2])
     marked = labels.select(other.alias("id"), label.cast("int").alias("label")).where("id is not null and label in (0, 1)")
-    chosen = marked.dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(rows)
-    sample = texts.select(key.alias("id"), text.alias("text")).join(chosen, "id").orderBy(F.xxhash64("id"), "id", F.xxhash64("text"))
+    marked = marked.groupBy("id").agg(F.max("label").alias("label"))
+    totals = {r.label: r["count"] for r in marked.groupBy("label").count().collect()}
+    odds = totals[1] / totals[0] if len(totals) == 2 else None
+    # A hash spread over 0 to 1, times the size of the class, is about the label's rank in its class.
+    spread = F.xxhash64("id") / F.lit(2.0**64) + 0.5
+    rank = spread * F.when(F.col("label") == 1, totals.get(1, 0)).otherwise(totals.get(0, 0))
+    chosen = marked.withColumn("rank", rank).orderBy("rank", "id").limit(rows)
+    sample = texts.select(key.alias("id"), text.alias("text")).join(chosen, "id").orderBy("rank", "id", F.xxhash64("text"))
 
     def fit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = [pa.RecordBatch.from_pydict({"text": pa.array([], pa.string()), "label": pa.array([], pa.int32())})]
@@ -164,7 +178,7 @@ def fit(texts: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Facto
             if sum(b.nbytes for b in kept) < TRAINING_BYTES:
                 kept.append(batch)
         rows = pa.Table.from_batches([b.cast(kept[0].schema) for b in kept])
-        model = train(rows.column("text"), rows.column("label").to_numpy())
+        model = train(rows.column("text"), rows.column("label").to_numpy(), odds=odds)
         used = np.flatnonzero(model.slots >= 0).astype(np.int64)
         yield pa.RecordBatch.from_pydict(
             {"bias": [model.bias], "buckets": [used.tobytes()], "table": [model.table.tobytes()]}

@@ -158,6 +158,18 @@ def test_toxicity_learns_terms_and_scores_odd_texts(spark):
     assert 0 <= none.scores(pa.array(["a"]))[0] <= 1
 
 
+def test_toxicity_learns_words_of_few_texts(spark):
+    rng = random.Random(8)
+    insults = ["vexoid", "blatherer", "gromple", "snurfwit", "quibnard", "fozzlewick", "drabkin", "yawpling"]
+    marks = [k % 10 == 0 for k in range(600)]
+    texts = [words(rng, 40) + f" {insults[k // 10 % 8]} " * 2 * m + " " + words(rng, 40) for k, m in enumerate(marks)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    labels = spark.createDataFrame([(k, int(m)) for k, m in enumerate(marks) if k < 400], "id long, toxic int")
+    for size in (8000, 200):  # the smaller sample still holds all forty toxic texts
+        scores = toxicity.fit(rows, labels, rows=size).scores(pa.array(texts[400:]))
+        assert [s >= 0.5 for s in scores] == marks[400:]
+
+
 def test_quality_separates_noise(spark):
     rng = random.Random(7)
     good = [k % 3 > 0 for k in range(300)]
