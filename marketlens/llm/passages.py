@@ -7,6 +7,8 @@ fall into classes that double in length, and for each class a text is seen as ov
 windows of twice the class length. Any stretch as long as the passage lies whole in one of
 the windows, which makes the two sets alike enough for a few bands to meet. Texts that share
 a band with a passage are then checked shingle by shingle, on the words themselves.
+
+A passage with fewer words than a shingle is found where its words follow each other.
 """
 
 from __future__ import annotations
@@ -54,6 +56,7 @@ class PassageIndex:
     shingles: list[frozenset[bytes]]
     bands: int
     classes: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]  # sorted values, passages, filter
+    short: dict[int, dict[int, list[int]]]  # by number of words: passages by the hash of all their words
 
 
 def _word_shingles(words: Words, row: int, size: int) -> frozenset[bytes]:
@@ -73,8 +76,12 @@ def build_index(ids: list[int], texts: list[str], size: int, containment: float)
     bands = bands_needed(containment)
     factors, offsets = _permutations(bands)
     by_class: dict[int, list[tuple[int, int]]] = defaultdict(list)
+    short: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
     for k, own in enumerate(shingles):
-        if own:
+        if 0 < words.counts[k] < size:
+            whole, _ = shingle_hashes(split_words(pa.array([texts[k]], pa.string())), int(words.counts[k]))
+            short[int(words.counts[k])][int(whole[0])].append(k)
+        elif own:
             h = hashes[first[k] : first[k + 1]]
             span = 1 << max(0, len(h) - 1).bit_length()
             by_class[span] += [(int((h * factors[b] + offsets[b]).min()), k) for b in range(bands)]
@@ -85,7 +92,19 @@ def build_index(ids: list[int], texts: list[str], size: int, containment: float)
         seen = np.zeros(1 << _FILTER_BITS, dtype=bool)
         seen[values & np.uint64((1 << _FILTER_BITS) - 1)] = True
         classes[span] = (values, np.array([k for _, k in entries]), seen)
-    return PassageIndex(ids, shingles, bands, classes)
+    return PassageIndex(ids, shingles, bands, classes, {n: dict(found) for n, found in short.items()})
+
+
+def short_matches(index: PassageIndex, words: Words) -> set[tuple[int, int]]:
+    """(text, passage) pairs where all words of a short passage follow each other in the text."""
+    found: set[tuple[int, int]] = set()
+    for n, passages in index.short.items():
+        hashes, first = shingle_hashes(words, n)
+        at = np.flatnonzero(np.isin(hashes, np.array(list(passages), dtype=np.uint64)))
+        owners = np.searchsorted(first, at, side="right") - 1
+        for text, value in set(zip(owners.tolist(), hashes[at].tolist(), strict=True)):
+            found.update((text, k) for k in passages[value])
+    return found
 
 
 def _block_minima(values: np.ndarray, first: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
@@ -126,6 +145,7 @@ def _search(batches: Iterator[pa.RecordBatch], shared: Broadcast, size: int, con
             hits = defaultdict(list)
             for text, k in candidates(index, *shingle_hashes(words, size)):
                 hits[text].append(k)
+            rows += [(batch.column(0)[begin + text].as_py(), index.ids[k], 1.0) for text, k in sorted(short_matches(index, words))]
             for text in sorted(hits):
                 own = _word_shingles(words, text, size)
                 for k in sorted(hits[text]):

@@ -121,7 +121,7 @@ def test_secrets_are_found_once_and_masked_everywhere(spark, scratch):
 def test_passages_inside_long_texts(spark):
     rng = random.Random(5)
     items = [words(rng, n) for n in (1, 4, 5, 12, 17, 30, 59)] + [None, " "]
-    texts = [*ODD, items[0]]
+    texts = [*ODD, items[0], f"before {items[1]} after it"]
     for item in items[2:7]:
         parts = item.split()
         texts.append(words(rng, 3000) + " " + item.upper() + " " + words(rng, 3000))
@@ -130,12 +130,15 @@ def test_passages_inside_long_texts(spark):
         spark.createDataFrame(list(enumerate(texts)), "id long, text string"),
         spark.createDataFrame(list(enumerate(items)), "id long, text string"), passages_per_pass=3)
 
-    def shingles(text):
+    def shingles(text, size):
         parts = (text or "").lower().split()
-        return {tuple(parts[i : i + 5]) for i in range(max(1, len(parts) - 4))} if parts else set()
+        return {tuple(parts[i : i + size]) for i in range(len(parts) - size + 1)}
 
-    wanted = {(t, k) for t, text in enumerate(texts) for k, item in enumerate(items)
-              if shingles(item) and len(shingles(item) & shingles(text)) >= 0.8 * len(shingles(item))}
+    wanted = set()
+    for k, item in enumerate(items):
+        size = min(5, len((item or "").split()))
+        own = shingles(item, size) if size else set()
+        wanted |= {(t, k) for t, text in enumerate(texts) if own and len(own & shingles(text, size)) >= 0.8 * len(own)}
     assert {(r.text_id, r.passage_id) for r in found.collect()} == wanted and len(wanted) >= 6
 
 
