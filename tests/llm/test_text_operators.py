@@ -147,6 +147,14 @@ def test_license_notices(spark):
     assert [(r.text_id, r.license) for r in licenses.find_licenses(rows).collect()] == [(1, "MIT")]
 
 
+def test_license_headers_in_comments(spark):
+    header = ("Permission is hereby granted, free of charge, to any person\n# obtaining a copy of this software and associated\n"
+              "# documentation files (the 'Software'), to deal\n# in the Software without restriction")
+    texts = ["# " + header, "code released under the MIT license, see LICENSE", "// SPDX-License-Identifier: MIT\nint a;"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, t string")
+    assert sorted((r.text_id, r.license) for r in licenses.find_licenses(rows).collect()) == [(0, "MIT"), (1, "MIT"), (2, "MIT")]
+
+
 def test_toxicity_learns_terms_and_scores_odd_texts(spark):
     rng = random.Random(6)
     marks = [k % 4 == 0 for k in range(400)]
