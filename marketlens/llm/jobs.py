@@ -5,12 +5,13 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import marketlens
-from marketlens.llm import licenses, page_text, passages, pieces, quality, secrets, simhash, token_files, toxicity, vectors
+from marketlens.llm import language, licenses, manifest, page_text, passages, pieces, quality, secrets, simhash, token_files, toxicity, vectors, whitening
 from marketlens.sources.storage import default_store
 from marketlens.sources.tables import table_path
 
@@ -130,3 +131,43 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = quality.score_quality(docs, labels.select("doc_id", "quality"))
     return scored.select(
         F.col("id").alias("doc_id"), _held_out(F.col("id")).alias("held_out"), "score", (F.col("score") >= 0.5).alias("kept"))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hash every document into a manifest, then check a copy whose line breaks were lost in half of the documents.
+
+    Every run stores its manifest in a folder of its own and keeps it, for later copies to be
+    checked against.
+    """
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "source", "lang", "n_chars", "text")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    flattened = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit("")))
+    changed = flattened.isNotNull() & F.contains("text", F.lit("\n"))
+    leaves = docs.select(
+        "doc_id", "source", manifest.row_hash(*fields, F.col("text")).alias("leaf"),
+        F.when(changed, manifest.row_hash(*fields, flattened)).alias("changed_leaf"))
+    folder = default_store(spark, data_dir).path(f"dataset_manifests/{uuid.uuid4().hex}")
+    proven = manifest.write_manifest(leaves, folder, "source", "doc_id", "leaf")
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", manifest.path_hash(F.col("path")).alias("proof_sha256"),
+        manifest.fold_path(F.coalesce("changed_leaf", "leaf"), F.col("path")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the eight strongest components of all embeddings.
+
+    ``deviation`` is null where it exceeds 64 bits.
+    """
+    rows = read_corpus(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    found = whitening.whiten(rows, "vec_id", "embedding").withColumnRenamed("id", "vec_id")
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, from a network fitted on two thirds of the documents."""
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    net = language.fit(docs.where(~held_out), "doc_id")
+    found = language.predict(docs.select("doc_id", "text"), net)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score")
