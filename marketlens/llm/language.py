@@ -17,52 +17,65 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.terms import slices, utf8_column
 
-WIDTHS = (2, 3, 4)
-FILTERS = 16
+# Number of neighbouring bytes each filter looks at: two, three or four.
+FILTER_WIDTHS = np.repeat([2, 3, 4], 16)
+LONGEST = 4
 WINDOW = 256
-STEP = WINDOW - max(WIDTHS) + 1
+STEP = WINDOW - LONGEST + 1
 SPACE = 0x20
 NO_LANGUAGE = "und"
 
 # The network is fitted on at most this many texts per language, and PARTS pieces of each.
-TRAINING_TEXTS = 1_000
-PARTS = 4
+TRAINING_TEXTS = 600
+PARTS = 3
 # Rarer languages than this many aren't learned.
 MAX_LANGUAGES = 256
-EPOCHS = 12
+EPOCHS = 6
 BATCH = 128
 RATE = 0.01
-_BLOCK = 256
+_BLOCK = 128
 
 
 @dataclass
 class Network:
-    """``tables[i][k, byte]`` is what a byte at place k adds to the filters of the i-th width."""
+    """``table[k, byte]`` is what a byte at place k of a run adds to the match of each filter."""
 
     languages: list[str]
-    tables: list[np.ndarray]
+    table: np.ndarray
     bias: np.ndarray
     weights: np.ndarray
     offsets: np.ndarray
 
     def parameters(self) -> list[np.ndarray]:
-        return [*self.tables, self.bias, self.weights, self.offsets]
-
-    def matches(self, windows: np.ndarray) -> Iterator[np.ndarray]:
-        """Per filter width, how well every place of every window matches each filter."""
-        for table in self.tables:
-            places = windows.shape[1] - len(table) + 1
-            total = table[0][windows[:, :places]]
-            for k in range(1, len(table)):
-                total += table[k][windows[:, k : k + places]]
-            yield total
-
-    def log_shares(self, windows: np.ndarray) -> np.ndarray:
+        return [self.table, self.bias, self.weights, self.offsets]
+
+    def pairs(self, seen: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The table for the first two and the last two bytes of a run, by both bytes at once.
+
+        Only for pairs of the bytes in ``seen``, if that is given.
+        """
+        seen = np.arange(256) if seen is None else seen
+        first, second, third, fourth = self.table[:, seen]
+        longer, at = int(np.searchsorted(FILTER_WIDTHS, 3)), seen[:, None] << 8 | seen
+        out = np.empty((1 << 16, len(FILTER_WIDTHS)), np.float32), np.empty((1 << 16, len(FILTER_WIDTHS) - longer), np.float32)
+        out[0][at] = first[:, None] + second
+        out[1][at] = third[:, None, longer:] + fourth[:, longer:]
+        return out
+
+    def log_shares(self, windows: np.ndarray, pairs: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
         """Logarithm of each language's probability, one row per window."""
-        best = np.hstack([m.max(axis=1) for m in self.matches(windows)])
+        best = matches(windows, pairs).max(axis=1)
         return _log_softmax(np.maximum(best + self.bias, 0) @ self.weights + self.offsets)
 
 
+def matches(windows: np.ndarray, pairs: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """How well every place of every window matches each filter."""
+    both = windows[:, :-1].astype(np.int64) << 8 | windows[:, 1:]
+    found = np.take(pairs[0], both[:, :-2], axis=0, mode="clip")
+    found[:, :, -pairs[1].shape[1] :] += np.take(pairs[1], both[:, 2:], axis=0, mode="clip")
+    return found
+
+
 def _log_softmax(scores: np.ndarray) -> np.ndarray:
     scores = scores - scores.max(axis=1, keepdims=True)
     return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
@@ -75,7 +88,7 @@ def cut_windows(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """
     data, rows = utf8_column(column)
     sizes = np.diff(rows)
-    counts = np.maximum(1, -(-(sizes - max(WIDTHS) + 1) // STEP))
+    counts = np.maximum(1, -(-(sizes - LONGEST + 1) // STEP))
     owner = np.repeat(np.arange(len(sizes)), counts)
     nth = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
     starts, padded = rows[owner] + nth * STEP, np.append(data, np.full(WINDOW, SPACE, np.uint8))
@@ -85,49 +98,46 @@ def cut_windows(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return windows, owner
 
 
-def _gradients(net: Network, windows: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
+def _gradients(net: Network, windows: np.ndarray, labels: np.ndarray, seen: np.ndarray) -> list[np.ndarray]:
     """Cross-entropy gradients of all parameters; only a filter's best match passes them on."""
-    places = [m.argmax(axis=1) for m in net.matches(windows)]
-    rows, filters = np.arange(len(windows))[:, None], np.arange(FILTERS)
-    bytes_at = [[windows[rows, at + k] for k in range(len(t))] for at, t in zip(places, net.tables, strict=True)]
-    best = np.hstack([
-        sum(table[k][seen[k], filters] for k in range(len(table))) for table, seen in zip(net.tables, bytes_at, strict=True)])
+    found = matches(windows, net.pairs(seen))
+    at = found.argmax(axis=1)
+    best = np.take_along_axis(found, at[:, None], axis=1)[:, 0]
     active = np.maximum(best + net.bias, 0)
     wrong = np.exp(_log_softmax(active @ net.weights + net.offsets))
     wrong[np.arange(len(labels)), labels] -= 1
     wrong /= len(labels)
     back = (wrong @ net.weights.T) * (active > 0)
-    out = []
-    for i, (table, seen) in enumerate(zip(net.tables, bytes_at, strict=True)):
-        own = back[:, i * FILTERS : (i + 1) * FILTERS].ravel()
-        sums = [np.bincount((b.astype(np.int64) * FILTERS + filters).ravel(), own, 256 * FILTERS) for b in seen]
-        out.append(np.array(sums).reshape(table.shape))
-    return [*out, back.sum(axis=0), active.T @ wrong, wrong.sum(axis=0)]
+    size, table = back.shape[1], np.zeros_like(net.table)
+    for k in range(LONGEST):
+        seen = np.take_along_axis(windows, at + k, axis=1).astype(np.int64) * size + np.arange(size)
+        table[k] = np.bincount(seen.ravel(), (back * (FILTER_WIDTHS > k)).ravel(), 256 * size).reshape(256, size)
+    return [table, back.sum(axis=0), active.T @ wrong, wrong.sum(axis=0)]
 
 
 def train(texts: list[str], labels: list[str], epochs: int = EPOCHS) -> Network:
     """Fit the network to labelled texts with Adam; the same input gives the same network."""
     languages = sorted(set(labels))
     rng = np.random.default_rng(0)
-    width = FILTERS * len(WIDTHS)
+    size = len(FILTER_WIDTHS)
+    table = rng.normal(0, 0.1, (LONGEST, 256, size)) * (np.arange(LONGEST)[:, None, None] < FILTER_WIDTHS)
     net = Network(
-        languages, [rng.normal(0, 0.1, (w, 256, FILTERS)).astype(np.float32) for w in WIDTHS], np.zeros(width, np.float32),
-        rng.normal(0, 0.1, (width, len(languages))).astype(np.float32), np.zeros(len(languages), np.float32))
+        languages, table.astype(np.float32), np.zeros(size, np.float32),
+        rng.normal(0, 0.1, (size, len(languages))).astype(np.float32), np.zeros(len(languages), np.float32))
     windows, owner = cut_windows(pa.array(texts, pa.string()))
     target = np.searchsorted(languages, labels)[owner]
     # Every other window is also learned from a short piece of it, as short texts are common too.
     short = windows[::2].copy()
     short[np.arange(WINDOW) >= rng.integers(8, WINDOW // 2, len(short))[:, None]] = SPACE
     windows, target = np.vstack([windows, short]), np.append(target, target[::2])
-    # Languages count alike, however many texts each has.
     kept = [np.zeros_like(p) for p in net.parameters()], [np.zeros_like(p) for p in net.parameters()]
-    step = 0
+    step, seen = 0, np.unique(windows).astype(np.int64)
     for epoch in range(epochs):
         order = rng.permutation(len(windows))
         for at in range(0, len(order), BATCH):
             rows, step = order[at : at + BATCH], step + 1
             rate = RATE * (1 - epoch / epochs) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-            for p, g, mean, square in zip(net.parameters(), _gradients(net, windows[rows], target[rows]), *kept, strict=True):
+            for p, g, mean, square in zip(net.parameters(), _gradients(net, windows[rows], target[rows], seen), *kept, strict=True):
                 mean += 0.1 * (g - mean)
                 square += 0.001 * (g * g - square)
                 p -= rate * mean / (np.sqrt(square) + 1e-8)
@@ -168,12 +178,12 @@ def predict(docs: DataFrame, net: Network | None, text: str = "text") -> DataFra
 
     @F.arrow_udf("struct<language string, score double>")
     def apply(column: pa.Array) -> pa.Array:
-        names, scores = [], []
+        names, scores, pairs = [], [], net.pairs()
         for part in slices(column):
             windows, owner = cut_windows(part)
             votes = np.zeros((len(part), len(net.languages)))
             for at in range(0, len(windows), _BLOCK):
-                np.add.at(votes, owner[at : at + _BLOCK], net.log_shares(windows[at : at + _BLOCK]))
+                np.add.at(votes, owner[at : at + _BLOCK], net.log_shares(windows[at : at + _BLOCK], pairs))
             shares = np.exp(_log_softmax(votes / np.bincount(owner, minlength=len(part))[:, None]))
             best = shares.argmax(axis=1)
             names += [net.languages[k] for k in best]

@@ -22,7 +22,6 @@ from marketlens.sources.storage import ensure_checkpoint_dir
 
 FANOUT = 3
 BLOCK_LEVELS = 7
-BLOCK_ROWS = FANOUT**BLOCK_LEVELS
 
 BLOCKS = "tree string, position long, hash string, leaves int, nodes binary"
 PATH = T.ArrayType(T.StructType([T.StructField("before", T.StringType()), T.StructField("after", T.StringType())]))
@@ -76,11 +75,9 @@ def _row_counts(leaves: int, levels: int) -> list[int]:
     return counts
 
 
-def block_levels(leaves: int, position: int) -> int:
-    """Levels above the leaves of a block; only a tree's sole block may be lower than the others."""
-    if position:
-        return BLOCK_LEVELS
-    return next(k for k in range(BLOCK_LEVELS + 1) if FANOUT**k >= leaves)
+def block_levels(leaves: int, position: int, full: int) -> int:
+    """Levels above the leaves of a block: ``full``, or fewer for a tree's sole block."""
+    return full if position else next(k for k in range(full + 1) if FANOUT**k >= leaves)
 
 
 def build_block(leaves: list[str], levels: int) -> np.ndarray:
@@ -124,26 +121,27 @@ def number_rows(rows: DataFrame, order_by: list[str]) -> DataFrame:
         "part", "place", "shift")
 
 
-def _build(table: pa.Table) -> pa.Table:
-    table = table.sort_by("position")
-    tree, position = table["tree"][0].as_py(), table["position"][0].as_py() // BLOCK_ROWS
-    levels = block_levels(len(table), position)
-    nodes = build_block(table["hash"].to_pylist(), levels)
-    root = nodes[place(levels + 1, 0, np.arange(1))].tobytes().hex()
-    return pa.table({
-        "tree": pa.array([tree], pa.string()), "position": pa.array([position], pa.int64()), "hash": pa.array([root], pa.string()),
-        "leaves": pa.array([len(table)], pa.int32()), "nodes": pa.array([nodes.tobytes()], pa.binary())})
-
-
-def build_tree(rows: DataFrame, folder: str) -> list[DataFrame]:
+def build_tree(rows: DataFrame, folder: str, levels: int = BLOCK_LEVELS) -> list[DataFrame]:
     """Store all trees over ``rows`` (tree, position, hash), one table of blocks per tier.
 
     The last table has one block per tree, whose ``hash`` is the tree's root.
     """
+
+    def build(table: pa.Table) -> pa.Table:
+        table = table.sort_by("position")
+        tree, position = table["tree"][0].as_py(), table["position"][0].as_py() // FANOUT**levels
+        height = block_levels(len(table), position, levels)
+        nodes = build_block(table["hash"].to_pylist(), height)
+        root = nodes[place(height + 1, 0, np.arange(1))].tobytes().hex()
+        return pa.table({
+            "tree": pa.array([tree], pa.string()), "position": pa.array([position], pa.int64()),
+            "hash": pa.array([root], pa.string()), "leaves": pa.array([len(table)], pa.int32()),
+            "nodes": pa.array([nodes.tobytes()], pa.binary())})
+
     tiers: list[DataFrame] = []
     while True:
-        block = F.floor(F.col("position") / BLOCK_ROWS).alias("block")
-        blocks = rows.select("tree", "position", "hash").groupBy("tree", block).applyInArrow(_build, BLOCKS)
+        block = F.floor(F.col("position") / FANOUT**levels).alias("block")
+        blocks = rows.select("tree", "position", "hash").groupBy("tree", block).applyInArrow(build, BLOCKS)
         path = f"{folder}/tier_{len(tiers)}"
         blocks.write.parquet(path)
         tiers.append(rows.sparkSession.read.schema(BLOCKS).parquet(path))
@@ -152,30 +150,31 @@ def build_tree(rows: DataFrame, folder: str) -> list[DataFrame]:
         rows = tiers[-1]
 
 
-def _extend_paths(rows: DataFrame, blocks: DataFrame) -> DataFrame:
+def _extend_paths(rows: DataFrame, blocks: DataFrame, levels: int) -> DataFrame:
     """Give each row the hashes beside its way up: through its own block, then the block's path."""
     schema = T.StructType([*rows.schema.fields, *blocks.select("path", "subroot").schema.fields])
 
     def extend(own: pa.Table, block: pa.Table) -> pa.Table:
         own = own.drop_columns(["block"])
         leaves, number = block["leaves"][0].as_py(), block["block"][0].as_py()
-        levels = block_levels(leaves, number)
         nodes = np.frombuffer(block["nodes"][0].as_py(), np.uint8).reshape(-1, 32)
-        steps, routes = block_steps(nodes, leaves, levels)
+        steps, routes = block_steps(nodes, leaves, block_levels(leaves, number, levels))
         above = pa.array(block["path"][0].as_py(), _STEP)
         shared = np.broadcast_to(len(steps) + np.arange(len(above)), (leaves, len(above)))
-        routes = np.hstack([routes, shared])[own["position"].to_numpy() - number * BLOCK_ROWS]
+        routes = np.hstack([routes, shared])[own["position"].to_numpy() - number * FANOUT**levels]
         taken = pa.concat_arrays([steps, above]).take(pa.array(routes.ravel()))
         offsets = pa.array(np.arange(len(own) + 1) * routes.shape[1], pa.int32())
         return own.append_column("path", pa.ListArray.from_arrays(offsets, taken)).append_column(
             "subroot", pa.array([block["subroot"][0].as_py()] * len(own), pa.string()))
 
-    own = rows.withColumn("block", F.floor(F.col("position") / BLOCK_ROWS)).groupBy("tree", "block")
+    own = rows.withColumn("block", F.floor(F.col("position") / FANOUT**levels)).groupBy("tree", "block")
     others = blocks.select("tree", F.col("position").alias("block"), "leaves", "nodes", "path", "subroot")
     return own.cogroup(others.groupBy("tree", "block")).applyInArrow(extend, schema)
 
 
-def find_paths(rows: DataFrame, tiers: list[DataFrame], above: DataFrame | None = None) -> DataFrame:
+def find_paths(
+    rows: DataFrame, tiers: list[DataFrame], above: DataFrame | None = None, levels: int = BLOCK_LEVELS
+) -> DataFrame:
     """Add every row's ``path`` to the root and its tree's ``subroot``.
 
     ``above`` has the paths (tree, path) that lead on from the trees' roots, if any do.
@@ -183,11 +182,13 @@ def find_paths(rows: DataFrame, tiers: list[DataFrame], above: DataFrame | None
     top = tiers[-1].withColumn("subroot", F.col("hash"))
     blocks = top.withColumn("path", F.array().cast(PATH)) if above is None else top.join(above, "tree")
     for tier in reversed(tiers[:-1]):
-        blocks = _extend_paths(tier, blocks)
-    return _extend_paths(rows, blocks)
+        blocks = _extend_paths(tier, blocks, levels)
+    return _extend_paths(rows, blocks, levels)
 
 
-def write_manifest(rows: DataFrame, folder: str, group: str, order_by: str, leaf: str) -> DataFrame:
+def write_manifest(
+    rows: DataFrame, folder: str, group: str, order_by: str, leaf: str, levels: int = BLOCK_LEVELS
+) -> DataFrame:
     """Store the manifest of ``rows`` in a new folder; return the rows with their proofs.
 
     Every row counts, repeated ones too. Rows with a null group form the first group; within
@@ -200,12 +201,12 @@ def write_manifest(rows: DataFrame, folder: str, group: str, order_by: str, leaf
     name = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))
     packed = rows.select(F.struct("*").alias("row"), name.alias("tree"), F.col(order_by).alias("key"), F.col(leaf).alias("hash"))
     numbered = number_rows(packed, ["key", "hash"])
-    tiers = build_tree(numbered, f"{folder}/rows")
+    tiers = build_tree(numbered, f"{folder}/rows", levels)
     groups = tiers[-1].select(F.lit("").alias("tree"), F.col("tree").alias("name"), "hash")
     numbered_groups = number_rows(groups, ["name"])
-    upper = build_tree(numbered_groups, f"{folder}/groups")
-    above = find_paths(numbered_groups, upper).select(F.col("name").alias("tree"), "path")
+    upper = build_tree(numbered_groups, f"{folder}/groups", levels)
+    above = find_paths(numbered_groups, upper, levels=levels).select(F.col("name").alias("tree"), "path")
     top = upper[-1].select("hash").first()
-    found = find_paths(numbered.select("tree", "position", "row"), tiers, above)
+    found = find_paths(numbered.select("tree", "position", "row"), tiers, above, levels)
     kept = [F.col("row")[c].alias(c) for c in rows.columns if c.lower() not in ("path", "subroot", "root")]
     return found.select(*kept, "path", "subroot", F.lit(top.hash if top else None).cast("string").alias("root"))
