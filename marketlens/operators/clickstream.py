@@ -58,33 +58,33 @@ def _starts(events: DataFrame, start: str, end: str, columns: list[str], distinc
 # Session summary
 
 
-def session_facts(events: DataFrame, distinct_ids: bool = True) -> DataFrame:
-    """One row per session: visitor, source, start and end, event counts, bounce flag.
+def session_sums(events: DataFrame) -> DataFrame:
+    """Per session, figures that can be merged with those of other events of the session.
 
-    ``traffic_source`` and ``browser`` come from the session's ``sequence_number = 1``
-    event (lowest id if several); they are taken with a ``min`` over a struct rather than a
-    window, so the whole summary is one aggregate with a map-side partial step.
+    ``events`` must hold each event once. ``first`` is the event with sequence number 1 (lowest
+    id if several), taken with a ``min`` over a struct, so the summary is one aggregate with a
+    map-side partial step.
     """
-    ev = event_rows(
-        events,
-        ["session_id", "user_id", "sequence_number", "created_at", "browser", "traffic_source", "event_type"],
-        distinct_ids=distinct_ids,
-    )
-    first = F.min(
-        F.when(F.col("sequence_number") == 1, F.struct("id", "traffic_source", "browser"))
-    )
-    facts = ev.groupBy("session_id").agg(
-        F.min("user_id").alias("user_id"),
-        first.alias("first"),
-        F.min("created_at").alias("session_start"),
-        F.max("created_at").alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
-        F.count_if(F.col("event_type") == "product").alias("product_events"),
-        F.count_if(F.col("event_type") == "cart").alias("cart_events"),
-        F.count_if(F.col("event_type") == "purchase").alias("purchase_events"),
-        F.max("sequence_number").alias("max_sequence"),
-    )
-    return facts.select(
+    first = F.min(F.when(F.col("sequence_number") == 1, F.struct("id", "traffic_source", "browser")))
+    kinds = {f"{kind}_events": F.count_if(F.col("event_type") == kind) for kind in FUNNEL_STEPS}
+    return events.groupBy("session_id").agg(
+        F.min("user_id").alias("user_id"), first.alias("first"),
+        F.min("created_at").alias("session_start"), F.max("created_at").alias("session_end"),
+        F.count(F.lit(1)).alias("events"), *[count.alias(name) for name, count in kinds.items()],
+        F.max("sequence_number").alias("max_sequence"))
+
+
+def merge_session_sums(parts: DataFrame) -> DataFrame:
+    """One row per session from several of :func:`session_sums`, made of different events."""
+    lowest = [F.min(c).alias(c) for c in ("user_id", "first", "session_start")]
+    counts = [F.sum(c).alias(c) for c in ("events", *(f"{kind}_events" for kind in FUNNEL_STEPS))]
+    return parts.groupBy("session_id").agg(
+        *lowest, F.max("session_end").alias("session_end"), *counts, F.max("max_sequence").alias("max_sequence"))
+
+
+def facts_of(sums: DataFrame) -> DataFrame:
+    """The session summary that :func:`session_sums` stand for."""
+    return sums.select(
         "session_id",
         "user_id",
         visitor_type().alias("visitor_type"),
@@ -93,14 +93,22 @@ def session_facts(events: DataFrame, distinct_ids: bool = True) -> DataFrame:
         "session_start",
         "session_end",
         "events",
-        "product_events",
-        "cart_events",
-        "purchase_events",
+        *(f"{kind}_events" for kind in FUNNEL_STEPS),
         "max_sequence",
         (F.col("max_sequence") == 1).alias("is_bounce"),
     )
 
 
+def session_facts(events: DataFrame, distinct_ids: bool = True) -> DataFrame:
+    """One row per session: visitor, source, start and end, event counts, bounce flag.
+
+    ``traffic_source`` and ``browser`` come from the session's ``sequence_number = 1`` event
+    (lowest id if several).
+    """
+    columns = ["session_id", "user_id", "sequence_number", "created_at", "browser", "traffic_source", "event_type"]
+    return facts_of(session_sums(event_rows(events, ["id", *columns], distinct_ids=distinct_ids)))
+
+
 # ---------------------------------------------------------------------------
 # Start-rule reports
 

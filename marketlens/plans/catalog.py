@@ -28,12 +28,14 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "purchase_frequency": clickstream.purchase_frequency,
     "abandoned_cart_reminders": clickstream.abandoned_cart_reminders,
     "repeat_purchase_cohorts": clickstream.repeat_purchase_cohorts,
+    "product_suggestions": clickstream.product_suggestions,
     "approx_monthly_sessions": clickstream.approx_monthly_sessions,
     "approx_product_views_quantiles": clickstream.approx_product_views_quantiles,
     "events_load": loads.events_load,
     "events_stream_load": streams.events_stream_load,
     "funnel_stream": streams.funnel_stream,
     "conversion_stream": streams.conversion_stream,
+    "session_facts_stream": streams.session_facts_stream,
     "order_lines_load": loads.order_lines_load,
     "deliveries_load": loads.deliveries_load,
     "ratings_load": loads.ratings_load,
@@ -116,6 +118,7 @@ STORING_JOBS = {
     "events_stream_load",
     "funnel_stream",
     "conversion_stream",
+    "session_facts_stream",
     "order_lines_load",
     "deliveries_load",
     "ratings_load",

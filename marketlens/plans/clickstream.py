@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import clickstream as ops
-from marketlens.operators import shoppers
+from marketlens.operators import shoppers, suggestions
 from marketlens.sources.events import events_load, read_web_events
 from marketlens.sources.storage import default_store
 
@@ -80,6 +80,11 @@ def repeat_purchase_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return shoppers.repeat_purchase_cohorts(read_web_events(spark, data_dir))
 
 
+def product_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five products to suggest on each product's page, from what the same sessions viewed."""
+    return suggestions.product_suggestions(read_web_events(spark, data_dir))
+
+
 def approx_monthly_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.approx_monthly_sessions(read_web_events(spark, data_dir))
 

@@ -1,6 +1,6 @@
 """Runnable streaming jobs: ingest a data folder's ``web_events`` files as a stream.
 
-All three share one ingest stream per data folder (its checkpoint and state live in the
+All of them share one ingest stream per data folder (its checkpoint and state live in the
 folder's default store): each run processes whatever files have arrived since the last
 one, then returns its result from the stored state.
 """
@@ -13,6 +13,7 @@ from marketlens.sources.storage import default_store
 from marketlens.sources.tables import table_path
 from marketlens.streaming.ingest import EventIngest
 
+
 def _ingest(spark: SparkSession, data_dir: str) -> EventIngest:
     ingest = EventIngest(default_store(spark, data_dir))
     ingest.run(spark, table_path(data_dir, "web_events"))
@@ -29,3 +30,8 @@ def funnel_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversion_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest(spark, data_dir).conversion_by_source(spark)
+
+
+def session_facts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One summary row per web session, late and re-sent events included."""
+    return _ingest(spark, data_dir).session_facts(spark)

@@ -1,14 +1,16 @@
 """Continuous ingest of web events, and the traffic reports kept current from it.
 
 One Structured Streaming query reads the event files as they arrive and, per
-micro-batch, maintains three tables in a store:
+micro-batch, maintains four tables in a store:
 
 * ``stream_events``: the clean event table, partitioned by ``event_date`` and the
   micro-batch that delivered the rows (``ingest_batch``);
 * ``funnel_sessions``: per session and batch, the earliest event time and one flag per
   funnel step;
 * ``conversion_sessions``: per session, source and batch, the period's session starts and
-  purchase events.
+  purchase events;
+* ``session_sums``: per session and batch, figures of the new events from which the session's
+  summary row is merged, so a late event can still change any column of it.
 
 Exactly once. A re-sent copy carries the same id and the same ``created_at``, hence the
 same ``event_date``; a batch keeps only the ids not already stored by an *earlier*
@@ -38,6 +40,7 @@ from marketlens.sources.storage import Store
 EVENTS = "stream_events"
 FUNNEL = "funnel_sessions"
 CONVERSION = "conversion_sessions"
+SESSIONS = "session_sums"
 BATCH = "ingest_batch"
 VERSIONS = "state_versions"
 BATCH_BYTES = 8 << 30
@@ -81,13 +84,13 @@ class EventIngest:
         if not self.store.has_data(spark, EVENTS):
             return rows
         # The batch's dates as literals, a few hundred at most, prune the stored partitions.
+        # Events without a time have no date and are looked for among their like.
         dates = [r.event_date for r in rows.select("event_date").distinct().collect()]
-        seen = (
-            self.store.read(spark, EVENTS)
-            .where((F.col(BATCH) < batch_id) & F.col("event_date").isin(dates))
-            .select("event_date", "id")
-        )
-        return rows.join(seen, ["event_date", "id"], "left_anti")
+        same_dates = F.col("event_date").isin([d for d in dates if d]) | (F.lit(None in dates) & F.col("event_date").isNull())
+        seen = self.store.read(spark, EVENTS).where((F.col(BATCH) < batch_id) & same_dates).select(
+            F.col("event_date").alias("seen_date"), F.col("id").alias("seen_id"))
+        same = (F.col("id") == F.col("seen_id")) & F.col("event_date").eqNullSafe(F.col("seen_date"))
+        return rows.join(seen, same, "left_anti")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         tag = F.lit(batch_id).cast("long").alias(BATCH)
@@ -106,6 +109,7 @@ class EventIngest:
                 F.count_if(F.col("event_type") == "purchase").alias("purchases"),
             )
             _replace_batch(conversion.select("*", tag), self.store, CONVERSION, [BATCH])
+            _replace_batch(ops.session_sums(new).select("*", tag), self.store, SESSIONS, [BATCH])
             # Rebalanced on the date so each date lands in a few well-sized files per batch.
             events = new.select("*", tag).hint("rebalance", "event_date")
             _replace_batch(events, self.store, EVENTS, ["event_date", BATCH])
@@ -150,12 +154,11 @@ class EventIngest:
     # -- compaction --------------------------------------------------------------
 
     def compact_state(self, spark: SparkSession, through_batch: int | None = None) -> None:
-        """Fold the per-batch rows of the two session-state tables into one row per session.
+        """Fold the per-batch rows of the session-state tables into one row per session.
 
         The state gains a partition per micro-batch. Compaction merges the partitions of
         committed batches, up to ``through_batch`` (by default the last batch the latest
-        :meth:`run` finished), with min and max for the funnel flags and sums for the
-        conversion counts. The merged rows become a table of their own, and only once that
+        :meth:`run` finished), with min and max for flags and times and sums for counts. The merged rows become a table of their own, and only once that
         is complete does a row in ``state_versions`` make readers use it in place of those
         partitions. A stop at any point leaves the old state in force. Run it between
         stream runs.
@@ -164,19 +167,20 @@ class EventIngest:
         if last is None:
             return
         merges = {
-            FUNNEL: (["session_id"], [F.min("first_ts").alias("first_ts"),
-                                      *[F.max(f"has_{s}").alias(f"has_{s}") for s in ops.FUNNEL_STEPS]]),
-            CONVERSION: (["session_id", "traffic_source"], [F.sum("starts").alias("starts"),
-                                                             F.sum("purchases").alias("purchases")]),
+            FUNNEL: lambda state: state.groupBy("session_id").agg(
+                F.min("first_ts").alias("first_ts"), *[F.max(f"has_{s}").alias(f"has_{s}") for s in ops.FUNNEL_STEPS]),
+            CONVERSION: lambda state: state.groupBy("session_id", "traffic_source").agg(
+                F.sum("starts").alias("starts"), F.sum("purchases").alias("purchases")),
+            SESSIONS: ops.merge_session_sums,
         }
-        for table, (keys, aggs) in merges.items():
+        for table, merge in merges.items():
             if not self.store.has_data(spark, table):
                 continue
             state = self._state(spark, table).where(F.col(BATCH) <= last)
             version = f"{table}_through_{last}"
             if self.store.exists(spark, version):
                 continue
-            self.store.overwrite(state.groupBy(*keys).agg(*aggs).withColumn(BATCH, F.lit(last).cast("long")), version)
+            self.store.overwrite(merge(state).withColumn(BATCH, F.lit(last).cast("long")), version)
             row = spark.createDataFrame([(table, last)], "state string, through long")
             row.write.mode("append").parquet(self.store.path(VERSIONS))
 
@@ -197,6 +201,10 @@ class EventIngest:
         """The clean event table built so far (one row per distinct id, plus ``event_date``)."""
         return self.store.read(spark, EVENTS).select(*EVENT_COLUMNS, "event_date")
 
+    def session_facts(self, spark: SparkSession) -> DataFrame:
+        """The summary row of every session ingested so far."""
+        return ops.facts_of(ops.merge_session_sums(self._state(spark, SESSIONS)))
+
     def monthly_funnel(self, spark: SparkSession) -> DataFrame:
         """The monthly funnel of everything ingested so far."""
         partials = self._state(spark, FUNNEL)

@@ -41,6 +41,8 @@ def _run_storing(spark, name, data_dir, root):
         return ingest.events(spark)
     if name == "funnel_stream":
         return ingest.monthly_funnel(spark)
+    if name == "session_facts_stream":
+        return ingest.session_facts(spark)
     return ingest.conversion_by_source(spark)
 
 

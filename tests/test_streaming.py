@@ -1,9 +1,13 @@
 """The event ingest stream: exactly once across batches, restarts and late copies."""
 
+import datetime as dt
 import os
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from compare import spark_rows
 from marketlens.operators import clickstream as C
@@ -78,3 +82,39 @@ def test_compacted_state_gives_the_same_results(spark, scratch, arrivals):
     assert sorted(spark_rows(ingest.conversion_by_source(spark)), key=repr) == sorted(
         spark_rows(C.conversion_by_source(raw)), key=repr
     )
+
+
+def test_session_summaries_follow_late_events(spark, scratch, arrivals):
+    ingest = EventIngest(Store(os.path.join(scratch, "store")))
+    ingest.run(spark, arrivals, files_per_batch=1, max_batches=2)
+    ingest.compact_state(spark)
+    guest = ingest.session_facts(spark).where("visitor_type = 'Guest' and is_bounce").orderBy("session_id").first()
+    # A made-up event of that session arrives days late: an earlier one, by a signed-in member.
+    table = pq.read_table(os.path.join(arrivals, "part-000.parquet"))
+    row = table.filter(pc.equal(table["session_id"], guest.session_id)).slice(0, 1).to_pylist()[0]
+    row |= {"id": -1, "user_id": 77, "sequence_number": 2, "created_at": row["created_at"] - dt.timedelta(days=1)}
+    pq.write_table(pa.Table.from_pylist([row], table.schema), os.path.join(arrivals, "part-900.parquet"))
+    ingest.run(spark, arrivals, files_per_batch=1)
+    facts = ingest.session_facts(spark)
+    assert sorted(spark_rows(facts), key=repr) == sorted(spark_rows(C.session_facts(spark.read.parquet(arrivals))), key=repr)
+    late = facts.where(F.col("session_id") == guest.session_id).first()
+    assert (late.user_id, late.visitor_type, late.is_bounce, late.events) == (77, "Member", False, guest.events + 1)
+    assert late.session_start == guest.session_start - dt.timedelta(days=1)
+
+
+def test_copies_of_events_without_a_time_count_once(spark, sf0001, scratch, arrivals):
+    table = pq.read_table(os.path.join(arrivals, "part-000.parquet"))
+    bought = table.filter(pc.equal(table["event_type"], "purchase")).slice(0, 3)
+    timeless = bought.set_column(
+        bought.schema.get_field_index("created_at"), "created_at", pa.nulls(len(bought), bought.schema.field("created_at").type))
+    timeless = timeless.set_column(0, "id", pa.array([-1, -2, -3], pa.int64()))
+    for name in ("part-800", "part-900"):
+        pq.write_table(timeless, os.path.join(arrivals, f"{name}.parquet"))
+    ingest = EventIngest(Store(os.path.join(scratch, "store")))
+    ingest.run(spark, arrivals, files_per_batch=1)
+    raw = spark.read.parquet(arrivals)
+    assert ingest.events(spark).where("created_at is null").count() == 3
+    assert ingest.events(spark).count() == raw.select("id").distinct().count()
+    for streamed, batch in ((ingest.conversion_by_source(spark), C.conversion_by_source(raw)),
+                            (ingest.session_facts(spark), C.session_facts(raw))):
+        assert sorted(spark_rows(streamed), key=repr) == sorted(spark_rows(batch), key=repr)
