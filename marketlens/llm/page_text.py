@@ -21,12 +21,13 @@ from marketlens.llm.decision_tree import Tree, grow_tree
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|svg|title|textarea|select|iframe|object|button)\b.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<raw>script|style|noscript|template|svg|title|textarea|select|iframe|object|button)\b"
+    r"(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?:>(?:(?<=/>)|.*?(?:</(?P=raw)\s*>|\Z))|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<[!?/][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
-_NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
+_NAMES = re.compile(r"(?<![^\s\"'/])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")
 
 # Elements that begin a new text block.
@@ -45,8 +46,12 @@ FURNITURE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disclaimer footer form header login menu modal nav navbar navigation newsletter notice "
     "notices pagination popup promo promotion related replies reply search share sharing sidebar signup social sponsor "
-    "sponsored subscribe subscription toolbar widget".split()
+    "sponsored subscribe subscription toolbar".split()
 )
+# Names that only count alone, and beginnings that turn a name into a remark on the layout.
+WHOLE_NAMES = frozenset(["widget"])
+LAYOUT_PREFIXES = frozenset("has no not with without".split())
+COMMENT_NAMES = frozenset("comment comments replies reply".split())
 
 FEATURES = ("words", "link_density", "words_before", "density_before", "words_after", "density_after",
             "in_furniture", "in_article", "heading")
@@ -61,8 +66,8 @@ LABELLED_BLOCKS = (
     (25, 0.00, 35, 0.0, 1, 0.0, 0, 1, 0, 1), (2, 0.00, 45, 0.0, 0, 0.0, 0, 1, 0, 1), (60, 0.00, 70, 0.0, 0, 0.0, 0, 1, 0, 1),
     (30, 0.00, 25, 0.0, 4, 1.0, 0, 1, 0, 1), (5, 0.00, 60, 0.0, 3, 1.0, 0, 1, 0, 1), (1, 0.00, 3, 0.0, 2, 1.0, 0, 1, 0, 1),
     (9, 0.30, 6, 0.0, 2, 1.0, 0, 1, 0, 1), (12, 0.00, 2, 1.0, 5, 1.0, 0, 1, 0, 1), (3, 0.00, 0, 0.0, 1, 0.0, 0, 1, 1, 1),
-    # Link lists inside an article lead away from it.
-    (4, 1.00, 5, 1.0, 6, 1.0, 0, 1, 0, 0), (3, 1.00, 4, 1.0, 3, 1.0, 0, 1, 0, 0), (7, 1.00, 6, 1.0, 5, 1.0, 0, 1, 0, 0),
+    # Lists of links inside an article, such as its sources, belong to it.
+    (4, 1.00, 5, 1.0, 6, 1.0, 0, 1, 0, 1), (3, 1.00, 4, 1.0, 3, 1.0, 0, 1, 0, 1), (1, 1.00, 1, 1.0, 1, 1.0, 0, 1, 0, 1),
     # Menus, adverts, notices, forms, sidebars, footers and comments, marked as such.
     (1, 1.00, 1, 1.0, 1, 1.0, 1, 0, 0, 0), (2, 1.00, 0, 0.0, 1, 1.0, 1, 0, 0, 0), (10, 0.00, 1, 1.0, 8, 0.0, 1, 0, 0, 0),
     (9, 0.00, 40, 0.0, 0, 0.0, 1, 0, 0, 0), (60, 0.00, 5, 0.0, 30, 0.0, 1, 0, 0, 0), (35, 0.00, 2, 0.0, 3, 0.0, 1, 0, 0, 0),
@@ -74,6 +79,9 @@ LABELLED_BLOCKS = (
     (4, 0.00, 50, 0.0, 60, 0.0, 0, 0, 0, 1), (9, 0.00, 40, 0.0, 35, 0.1, 0, 0, 0, 1), (16, 0.00, 25, 0.0, 30, 0.0, 0, 0, 0, 1),
     (5, 0.00, 1, 1.0, 30, 0.0, 0, 0, 1, 1), (18, 0.00, 6, 0.0, 20, 0.0, 0, 0, 0, 1), (3, 0.00, 30, 0.0, 28, 0.0, 0, 0, 0, 1),
     (35, 0.00, 50, 0.0, 2, 1.0, 0, 0, 0, 1), (45, 0.05, 30, 0.0, 0, 0.0, 0, 0, 0, 1), (28, 0.00, 2, 1.0, 3, 1.0, 0, 0, 0, 1),
+    (19, 0.00, 18, 0.0, 6, 0.0, 0, 0, 0, 1), (17, 0.00, 2, 1.0, 2, 0.0, 0, 0, 0, 1), (19, 0.00, 2, 0.0, 2, 1.0, 0, 0, 0, 1),
+    (15, 0.00, 20, 0.0, 9, 0.0, 0, 0, 0, 1), (14, 0.10, 16, 0.0, 1, 1.0, 0, 0, 0, 1), (2, 0.00, 18, 0.0, 19, 0.0, 0, 0, 0, 1),
+    (20, 0.00, 1, 0.0, 5, 0.0, 0, 0, 0, 1), (13, 0.00, 1, 1.0, 17, 0.0, 0, 0, 0, 1), (26, 0.20, 3, 0.0, 8, 0.5, 0, 0, 0, 1),
     # The same pages' menus, labels and imprints.
     (1, 1.00, 1, 1.0, 2, 1.0, 0, 0, 0, 0), (3, 1.00, 40, 0.0, 2, 1.0, 0, 0, 0, 0), (5, 0.80, 3, 1.0, 4, 0.9, 0, 0, 0, 0),
     (4, 0.00, 2, 1.0, 3, 1.0, 0, 0, 0, 0), (6, 0.00, 50, 0.0, 0, 0.0, 0, 0, 0, 0), (2, 0.00, 3, 0.0, 1, 0.0, 0, 0, 0, 0),
@@ -87,22 +95,69 @@ class Block:
     text: str
     words: int
     links: int
-    furniture: bool
+    part: int  # innermost marked part of the page, -1 outside of all
     article: bool
     heading: bool
+    furniture: bool = False
 
 
-def _named_furniture(attributes: str) -> bool:
-    if "=" not in attributes:
-        return False
-    return any(
-        w in FURNITURE_NAMES for m in _NAMES.finditer(attributes) for w in _WORD.findall((m[1] or m[2] or m[3] or "").lower()))
+@dataclass
+class Part:
+    """An element that looks like page furniture by its tag or name."""
+
+    parent: int
+    comments: bool
+    words: int = 0  # plain words inside
+    article_words: int = 0  # those of them in articles
+
+
+def _furniture_names(attributes: str) -> set[str]:
+    """Words in class, id and role that name furniture."""
+    found: set[str] = set()
+    if "=" in attributes:
+        for m in _NAMES.finditer(attributes):
+            for name in (m[1] or m[2] or m[3] or "").lower().split():
+                words = _WORD.findall(name)
+                if name in WHOLE_NAMES or words and words[0] not in LAYOUT_PREFIXES:
+                    found.update(w for w in words if w in FURNITURE_NAMES or name in WHOLE_NAMES)
+    return found
+
+
+def _mark_furniture(blocks: list[Block], parts: list[Part]) -> None:
+    """Set ``furniture`` on blocks inside marked parts, unless a part holds most of the content.
+
+    Whole pages stand in forms, and wrappers are named after the sidebar beside their text. So a
+    part with over half of the page's plain words in articles, or of all plain words if there
+    is no article, is taken for a wrapper. Reader comments never are, however long.
+    """
+    for part in parts:
+        part.comments = part.comments or part.parent >= 0 and parts[part.parent].comments
+    plain = article = 0
+    for b in blocks:
+        own = b.words - min(b.links, b.words)
+        if b.part >= 0:
+            parts[b.part].words += own
+            parts[b.part].article_words += own * b.article
+        if b.part < 0 or not parts[b.part].comments:
+            plain += own
+            article += own * b.article
+    for part in reversed(parts):
+        if part.parent >= 0:
+            parts[part.parent].words += part.words
+            parts[part.parent].article_words += part.article_words
+    marked: list[bool] = []
+    for part in parts:
+        wrapper = 2 * part.article_words > article if article else 2 * part.words > plain
+        marked.append(part.comments or not wrapper or part.parent >= 0 and marked[part.parent])
+    for b in blocks:
+        b.furniture = b.part >= 0 and marked[b.part]
 
 
 def text_blocks(page: str) -> list[Block]:
     """The page's text between block elements, without markup, scripts and styles."""
     blocks: list[Block] = []
-    open_elements: list[tuple[str, bool, bool]] = []  # tag, inside furniture, inside an article
+    marks: list[Part] = []
+    open_elements: list[tuple[str, int, bool]] = []  # tag, innermost marked part, inside an article
     parts: list[str] = []
     links, in_link, heading, at = 0, False, False, 0
 
@@ -110,8 +165,8 @@ def text_blocks(page: str) -> list[Block]:
         nonlocal links
         text = " ".join("".join(parts).split())
         if text:
-            _, furniture, article = open_elements[-1] if open_elements else ("", False, False)
-            blocks.append(Block(text, text.count(" ") + 1, links, furniture, article, heading))
+            _, part, article = open_elements[-1] if open_elements else ("", -1, False)
+            blocks.append(Block(text, text.count(" ") + 1, links, part, article, heading))
         parts.clear()
         links = 0
 
@@ -137,31 +192,32 @@ def text_blocks(page: str) -> list[Block]:
         if mark["close"]:
             depth = next((k for k in range(len(open_elements) - 1, -1, -1) if open_elements[k][0] == tag), None)
             if depth is not None:
-                if tag not in BLOCKS and open_elements[-1][1]:
+                if tag not in BLOCKS and open_elements[-1][1] >= 0:
                     finish()
                 del open_elements[depth:]
             heading = heading and tag not in HEADINGS
             continue
         if tag in EMPTY:
             continue
-        named = _named_furniture(mark["attributes"])
-        if tag not in BLOCKS and not named:
+        names = _furniture_names(mark["attributes"])
+        if tag not in BLOCKS and not names:
             continue
         closes = SIBLINGS.get(tag, {"p"}) | {"p"}
         while tag in BLOCKS and open_elements and open_elements[-1][0] in closes:
             open_elements.pop()
-        _, furniture, article = open_elements[-1] if open_elements else ("", False, False)
-        if tag in ("article", "main") and not named:
-            article = True
-        elif tag not in ("body", "html"):
-            # A header inside an article holds its headline.
-            furniture = furniture or (named or tag in FURNITURE) and not (article and (tag == "header" or tag in HEADINGS))
+        _, part, article = open_elements[-1] if open_elements else ("", -1, False)
+        # A header inside an article holds its headline.
+        headline = article and (tag == "header" or tag in HEADINGS)
+        if (names or tag in FURNITURE) and tag not in ("body", "html") and not headline:
+            marks.append(Part(part, bool(names & COMMENT_NAMES)))
+            part = len(marks) - 1
         if tag not in BLOCKS:
             finish()
-        open_elements.append((tag, furniture, article))
+        open_elements.append((tag, part, article or tag in ("article", "main")))
         heading = tag in HEADINGS or heading and tag not in BLOCKS
     add(page[at:])
     finish()
+    _mark_furniture(blocks, marks)
     return blocks
 
 
