@@ -107,6 +107,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "best_parameters": forecasting.best_parameters,
     "actual_vs_forecast": forecasting.actual_vs_forecast,
     "forecast_coverage": forecasting.forecast_coverage,
+    "forecast_backtest": forecasting.forecast_backtest,
     "default_forecast_mape": forecasting.default_forecast_mape,
     "tuned_forecast_job": forecasting.tuned_forecast_job,
     "session_count_forecast": forecasting.session_count_forecast,

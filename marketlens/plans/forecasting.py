@@ -12,7 +12,7 @@ from marketlens.operators.forecast.model import fit_models as fit, prediction_in
 from marketlens.operators.forecast.model import predict as point_forecast
 from marketlens.sources.events import read_web_events
 from marketlens.sources.files import coerce_types, csv_export, csv_ingest
-from marketlens.sources.storage import default_store
+from marketlens.sources.storage import default_store, materialize_table
 from marketlens.sources.tables import read_table
 
 REPORT_SCHEMA = T.StructType([
@@ -26,6 +26,26 @@ def _split(spark: SparkSession, data_dir: str) -> DataFrame:
     return ts.holdout_split(ts.parse_series(read_table(spark, data_dir, "monthly_series")))
 
 
+def _winners(spark: SparkSession, data_dir: str, split: DataFrame) -> DataFrame:
+    """The best setting of every series, searched once for all jobs over the same rows.
+
+    The stored table is named after a checksum of the rows, so changed input is searched anew.
+    """
+    row = F.xxhash64("series_id", "ds", "y", "split").cast("decimal(38,0)")
+    rows, total = split.agg(F.count("*"), F.sum(row)).first()
+    store, table = default_store(spark, data_dir), f"forecast_winners_{rows}_{abs(total or 0)}"
+    if store.exists(spark, table):
+        return store.read(spark, table)
+    found = search.best_parameters(search.grid_search(split), search.parameter_grid(spark))
+    return materialize_table(found, store, table)
+
+
+def _tuned(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The split series and their tuned forecast."""
+    split = _split(spark, data_dir)
+    return split, search.tuned_forecast(split, _winners(spark, data_dir, split))
+
+
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return _split(spark, data_dir)
 
@@ -75,18 +95,22 @@ def best_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    return search.forecast_components(search.tuned_forecast(_split(spark, data_dir), spark))
+    return search.forecast_components(_tuned(spark, data_dir)[1])
 
 
 def actual_vs_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    split = _split(spark, data_dir)
-    return search.actual_vs_forecast(split, search.tuned_forecast(split, spark))
+    return search.actual_vs_forecast(*_tuned(spark, data_dir))
 
 
 def forecast_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each series' holdout values inside the tuned model's 80% band."""
     split = _split(spark, data_dir)
-    return search.forecast_coverage(split, search.tuned_holdout(split, spark))
+    return search.forecast_coverage(split, search.tuned_holdout(split, _winners(spark, data_dir, split)))
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series, errors of a last-value, a default and a tuned forecast on months none of them saw."""
+    return search.backtest(_split(spark, data_dir), spark)
 
 
 def default_forecast_mape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +123,7 @@ def tuned_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     The CSV (headered, no index column) is written to the data folder's store and the
     job returns it read back under its declared schema.
     """
-    report = search.forecast_report(search.tuned_forecast(_split(spark, data_dir), spark))
+    report = search.forecast_report(_tuned(spark, data_dir)[1])
     path = default_store(spark, data_dir).export("tuned_forecast")
     csv_export(report, path)
     return coerce_types(csv_ingest(spark, path, REPORT_SCHEMA), {f.name: f.dataType for f in REPORT_SCHEMA.fields})

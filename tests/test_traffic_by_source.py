@@ -44,7 +44,7 @@ def test_coverage_counts_both_bounds(spark):
     assert [tuple(r) for r in search.forecast_coverage(split, band).collect()] == [("a", 4, 2, 0.5)]
 
 
-def test_more_passes_do_not_move_a_converged_fit(monkeypatch):
+def test_more_passes_do_not_move_a_converged_fit():
     from marketlens.operators.forecast import solver
 
     rng = np.random.default_rng(4)
@@ -56,7 +56,6 @@ def test_more_passes_do_not_move_a_converged_fit(monkeypatch):
     settings = solver._settings(grid)
     scale, trend, seasonal, _, converged = fit_candidates(t, hinges, waves, y, *settings)
     assert converged.all()
-    monkeypatch.setattr(solver, "TOLERANCE", 1e-6)
-    _, longer, further, _, _ = fit_candidates(t, hinges, waves, y, *settings)
+    _, longer, further, _, _ = fit_candidates(t, hinges, waves, y, *settings, tolerance=1e-8)
     end = np.concatenate([[1, 1.2], 1.2 - np.linspace(0.1, 0.8, 8)])
-    assert np.abs((longer - trend) @ end).max() < 0.02 and np.abs(further - seasonal).max() < 0.02
+    assert np.abs((longer - trend) @ end).max() < 1e-3 and np.abs(further - seasonal).max() < 1e-3
