@@ -29,6 +29,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "abandoned_cart_reminders": clickstream.abandoned_cart_reminders,
     "repeat_purchase_cohorts": clickstream.repeat_purchase_cohorts,
     "product_suggestions": clickstream.product_suggestions,
+    "rolling_active_members": clickstream.rolling_active_members,
+    "first_source_sales": clickstream.first_source_sales,
     "approx_monthly_sessions": clickstream.approx_monthly_sessions,
     "approx_product_views_quantiles": clickstream.approx_product_views_quantiles,
     "events_load": loads.events_load,
@@ -108,6 +110,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "actual_vs_forecast": forecasting.actual_vs_forecast,
     "forecast_coverage": forecasting.forecast_coverage,
     "forecast_backtest": forecasting.forecast_backtest,
+    "stationarity_test": forecasting.stationarity_test,
     "default_forecast_mape": forecasting.default_forecast_mape,
     "tuned_forecast_job": forecasting.tuned_forecast_job,
     "session_count_forecast": forecasting.session_count_forecast,

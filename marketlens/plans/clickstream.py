@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import clickstream as ops
-from marketlens.operators import shoppers, suggestions
+from marketlens.operators import audience, shoppers, suggestions
 from marketlens.sources.events import events_load, read_web_events
-from marketlens.sources.storage import default_store
+from marketlens.sources.storage import default_store, materialize_table
 
 
 def session_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +85,17 @@ def product_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggestions.product_suggestions(read_web_events(spark, data_dir))
 
 
+def rolling_active_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members and sessions active in trailing windows, answered from stored daily sketches."""
+    sketches = audience.daily_sketches(read_web_events(spark, data_dir))
+    return audience.rolling_active(materialize_table(sketches, default_store(spark, data_dir), "daily_visitors"))
+
+
+def first_source_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which source first brought the buying members, beside the one they bought through."""
+    return audience.first_source_sales(read_web_events(spark, data_dir))
+
+
 def approx_monthly_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.approx_monthly_sessions(read_web_events(spark, data_dir))
 

@@ -10,6 +10,7 @@ from marketlens.operators import clickstream
 from marketlens.operators.forecast import search, series as ts
 from marketlens.operators.forecast.model import fit_models as fit, prediction_intervals as intervals
 from marketlens.operators.forecast.model import predict as point_forecast
+from marketlens.operators.forecast.stationarity import stationarity
 from marketlens.sources.events import read_web_events
 from marketlens.sources.files import coerce_types, csv_export, csv_ingest
 from marketlens.sources.storage import default_store, materialize_table
@@ -108,6 +109,11 @@ def forecast_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.forecast_coverage(split, search.tuned_holdout(split, _winners(spark, data_dir, split)))
 
 
+def stationarity_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per monthly series, whether it returns to a level or wanders."""
+    return stationarity(_split(spark, data_dir))
+
+
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series, errors of a last-value, a default and a tuned forecast on months none of them saw."""
     return search.backtest(_split(spark, data_dir), spark)

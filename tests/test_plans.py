@@ -14,7 +14,8 @@ from marketlens.sources.events import read_web_events
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 FORECAST_JOBS = {
     "fit_models", "predict", "prediction_intervals", "forecast_components", "grid_search", "best_parameters",
-    "actual_vs_forecast", "default_forecast_mape", "forecast_coverage", "forecast_backtest", "tuned_forecast_job", "session_count_forecast",
+    "actual_vs_forecast", "default_forecast_mape", "forecast_coverage", "forecast_backtest", "tuned_forecast_job",
+    "session_count_forecast", "stationarity_test",
 }
 LAZY_JOBS = sorted(set(catalog.JOBS) - catalog.STORING_JOBS)
 
