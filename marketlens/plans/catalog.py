@@ -29,6 +29,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "abandoned_cart_reminders": clickstream.abandoned_cart_reminders,
     "repeat_purchase_cohorts": clickstream.repeat_purchase_cohorts,
     "product_suggestions": clickstream.product_suggestions,
+    "member_suggestions": clickstream.member_suggestions,
     "rolling_active_members": clickstream.rolling_active_members,
     "first_source_sales": clickstream.first_source_sales,
     "approx_monthly_sessions": clickstream.approx_monthly_sessions,

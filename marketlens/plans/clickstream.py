@@ -85,6 +85,11 @@ def product_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggestions.product_suggestions(read_web_events(spark, data_dir))
 
 
+def member_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five products each member hasn't seen, by what they viewed last."""
+    return suggestions.member_suggestions(read_web_events(spark, data_dir))
+
+
 def rolling_active_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members and sessions active in trailing windows, answered from stored daily sketches."""
     sketches = audience.daily_sketches(read_web_events(spark, data_dir))
