@@ -48,6 +48,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "clickstream_report_job": clickstream.clickstream_report_job,
     "customer_loyalty_profile": diner.customer_loyalty_profile,
     "runner_scorecard": kitchen.runner_scorecard,
+    "kitchen_data_audit_job": kitchen.kitchen_data_audit_job,
     "enriched_sales": diner.enriched_sales,
     "customer_spend": diner.customer_spend,
     "visit_days": diner.visit_days,

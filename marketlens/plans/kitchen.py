@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import delivery, ingredients, orders, revenue as rev
+from marketlens.operators import audit, delivery, ingredients, orders, revenue as rev
 from marketlens.sources import orders as src
+from marketlens.sources.storage import default_store
 from marketlens.sources.tables import read_table
 
 
@@ -204,3 +205,9 @@ def net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return src.catalog_listing(_names(spark, data_dir), _recipes(spark, data_dir))
+
+
+def kitchen_data_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the kitchen's tables against each other and store the failing rows with the reason."""
+    names = ("customer_orders", "runner_orders", "runner_ratings", "runners", "pizza_names", "pizza_toppings")
+    return audit.audit({name: read_table(spark, data_dir, name) for name in names}, default_store(spark, data_dir))
