@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.columns import (
     exact_ratio,
     period_start_instant,
+    utc_date,
     utc_instant,
     utc_month_start,
 )
@@ -481,3 +482,21 @@ def monthly_session_starts(events: DataFrame, distinct_ids: bool = True) -> Data
     return ev.groupBy("traffic_source", utc_month_start("created_at").alias("month")).agg(
         F.count(F.lit(1)).alias("sessions")
     )
+
+
+def daily_purchases(events: DataFrame, distinct_ids: bool = True) -> DataFrame:
+    """Purchases per traffic source and UTC date, from the first to the last purchase of any source.
+
+    Every source that ever sold has a row for each of these dates, with 0 where it sold nothing.
+    The counts of a source are gathered in one map, which the calendar bounds.
+    """
+    where = (F.col("event_type") == "purchase") & F.col("created_at").isNotNull()
+    ev = event_rows(events, ["traffic_source", "created_at"], where, distinct_ids)
+    daily = ev.groupBy("traffic_source", utc_date("created_at").alias("ds")).agg(F.count(F.lit(1)).alias("purchases"))
+    dates = F.sequence(daily.agg(F.min("ds")).scalar(), daily.agg(F.max("ds")).scalar())
+    return (
+        daily.groupBy("traffic_source")
+        .agg(F.map_from_entries(F.collect_list(F.struct("ds", "purchases"))).alias("sold"))
+        .select("traffic_source", "sold", F.explode(dates).alias("ds"))
+        .select("traffic_source", "ds", F.coalesce(F.try_element_at("sold", "ds"), F.lit(0)).alias("purchases"))
+    )

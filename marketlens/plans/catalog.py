@@ -116,6 +116,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "default_forecast_mape": forecasting.default_forecast_mape,
     "tuned_forecast_job": forecasting.tuned_forecast_job,
     "session_count_forecast": forecasting.session_count_forecast,
+    "holiday_forecast_job": forecasting.holiday_forecast_job,
 }
 
 # Jobs that store tables or stream state in the data folder's default store.

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from marketlens.operators import clickstream
 from marketlens.operators.forecast import search, series as ts
+from marketlens.operators.forecast.holidays import PARTS, forecast_days
 from marketlens.operators.forecast.model import fit_models as fit, prediction_intervals as intervals
 from marketlens.operators.forecast.model import predict as point_forecast
 from marketlens.operators.forecast.stationarity import stationarity
@@ -158,3 +159,11 @@ def session_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         "yhat_lower",
         "yhat_upper",
     )
+
+
+def holiday_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily purchases per traffic source, a year ahead, with what each holiday adds to them."""
+    history = clickstream.daily_purchases(read_web_events(spark, data_dir))
+    forecast = forecast_days(history.select(F.col("traffic_source").alias("series_id"), "ds", F.col("purchases").alias("y")))
+    return forecast.select(
+        F.col("series_id").alias("traffic_source"), "ds", "holiday", F.col("y").cast("long").alias("purchases"), *PARTS, "yhat")
