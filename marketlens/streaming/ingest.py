@@ -24,11 +24,20 @@ late they arrive.
 The reports read the state tables: the funnel merges session rows with min and max,
 which copies and replays cannot change, and conversion sums the per-batch counts of new
 events. Each is a small aggregate over sessions, not a rescan of all events.
+
+Small files. Every batch leaves files of its own in each date it touches.
+:meth:`EventIngest.merge_event_files` writes the rows of such a date anew into few files of
+``merged_events``, and a row in ``event_merges`` then makes readers take these in place of the
+date's files up to that batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+from collections import defaultdict
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import exact_ratio, utc_month_start
@@ -43,6 +52,9 @@ CONVERSION = "conversion_sessions"
 SESSIONS = "session_sums"
 BATCH = "ingest_batch"
 VERSIONS = "state_versions"
+MERGED = "merged_events"
+MERGES = "event_merges"
+ROWS_PER_FILE = 1_000_000
 BATCH_BYTES = 8 << 30
 
 
@@ -67,6 +79,13 @@ def _replace_batch(df: DataFrame, store: Store, table: str, partition_by: list[s
     )
 
 
+def _on_dates(dates: Iterable[dt.date | None]) -> Column:
+    """Whether ``event_date`` is one of ``dates``, of which None stands for events without a time."""
+    dates = set(dates)
+    known = F.coalesce(F.col("event_date").isin(dates - {None}), F.lit(False))
+    return known | F.col("event_date").isNull() if None in dates else known
+
+
 class EventIngest:
     """The ingest stream of one store, with the report period its state is kept for."""
 
@@ -86,9 +105,8 @@ class EventIngest:
         # The batch's dates as literals, a few hundred at most, prune the stored partitions.
         # Events without a time have no date and are looked for among their like.
         dates = [r.event_date for r in rows.select("event_date").distinct().collect()]
-        same_dates = F.col("event_date").isin([d for d in dates if d]) | (F.lit(None in dates) & F.col("event_date").isNull())
-        seen = self.store.read(spark, EVENTS).where((F.col(BATCH) < batch_id) & same_dates).select(
-            F.col("event_date").alias("seen_date"), F.col("id").alias("seen_id"))
+        earlier = (F.col(BATCH) < batch_id) & _on_dates(dates)
+        seen = self._stored_events(spark, F.col("event_date").alias("seen_date"), F.col("id").alias("seen_id"), where=earlier)
         same = (F.col("id") == F.col("seen_id")) & F.col("event_date").eqNullSafe(F.col("seen_date"))
         return rows.join(seen, same, "left_anti")
 
@@ -148,8 +166,11 @@ class EventIngest:
             if max_batches is None or "_Stopped" not in str(err):
                 raise
         else:
+            # Nothing was left to do, so every stored batch is a committed one.
             if seen:
                 self.last_batch = seen[-1]
+            elif self.store.has_data(spark, FUNNEL):
+                self.last_batch = self.store.read(spark, FUNNEL).agg(F.max(BATCH)).first()[0]
 
     # -- compaction --------------------------------------------------------------
 
@@ -195,11 +216,76 @@ class EventIngest:
         merged = self.store.read(spark, f"{table}_through_{through}")
         return merged.unionByName(state.where(F.col(BATCH) > through).select(*merged.columns))
 
+    def merge_event_files(self, spark: SparkSession, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+        """Merge the small files of each date of the event table; return one row per date.
+
+        A date that readers find in more than one file per started ``rows_per_file`` events is
+        written anew from the batches that the latest :meth:`run` finished. Readers switch once
+        all of it is complete, so a stop at any point leaves the old files in force, and the next
+        call starts over. The old files stay on disk for readers that still use them. Run it
+        between stream runs.
+
+        Columns: ``event_date``, ``events``, ``files_before`` and ``files_after``, the files that
+        a reader of the date reads before and after the merge.
+        """
+        # One small row per date: the calendar bounds what is collected.
+        before = self._files_by_date(spark).collect()
+        most = {r.event_date: -(-r.events // rows_per_file) for r in before}
+        merged, last = self._merges(spark), -1 if self.last_batch is None else self.last_batch
+        split = {d: most[d] for d, files in ((r.event_date, r.files) for r in before) if files > most[d] and merged.get(d, -1) < last}
+        if split:
+            target = spark.createDataFrame(list(split.items()), "target_date date, parts long")
+            committed = self._stored_events(
+                spark, *EVENT_COLUMNS, "event_date", where=_on_dates(split) & (F.col(BATCH) <= last))
+            rows = committed.join(target, F.col("event_date").eqNullSafe(F.col("target_date"))).withColumn(
+                "part", F.pmod(F.xxhash64("id"), "parts"))
+            # Each part of a date is in one task, which writes one file for it.
+            rows = rows.repartition("event_date", "part").select(
+                *EVENT_COLUMNS, "event_date", F.lit(last).cast("long").alias(BATCH))
+            _replace_batch(rows, self.store, MERGED, ["event_date", BATCH])
+            done = spark.createDataFrame([(d, last) for d in split], "event_date date, through long")
+            done.coalesce(1).write.mode("append").parquet(self.store.path(MERGES))
+        old = spark.createDataFrame([(r.event_date, r.files) for r in before], "old_date date, files_before long")
+        return self._files_by_date(spark).join(old, F.col("event_date").eqNullSafe(F.col("old_date"))).select(
+            "event_date", "events", "files_before", F.col("files").alias("files_after"))
+
+    def _files_by_date(self, spark: SparkSession) -> DataFrame:
+        files = self._stored_events(spark, "event_date", F.col("_metadata.file_path").alias("file"))
+        per_file = files.groupBy("event_date", "file").agg(F.count(F.lit(1)).alias("rows"))
+        return per_file.groupBy("event_date").agg(F.sum("rows").alias("events"), F.count(F.lit(1)).alias("files"))
+
+    def _stored_events(self, spark: SparkSession, *columns: Column | str, where: Column | None = None) -> DataFrame:
+        """Columns of the stored events: merged files where a date has them, and the batches after them.
+
+        All conditions are on partition columns, so only files in force are read.
+        """
+        where = F.lit(True) if where is None else where
+        merges = defaultdict(list)
+        for date, through in self._merges(spark).items():
+            merges[through].append(date)
+        streamed, merged = F.lit(True), F.lit(False)
+        for through, dates in merges.items():
+            streamed &= ~_on_dates(dates) | (F.col(BATCH) > through)
+            merged |= _on_dates(dates) & (F.col(BATCH) == through)
+
+        def rows(table: str, in_force: Column) -> DataFrame:
+            stored = self.store.read(spark, table)
+            return stored.withColumn("event_date", F.col("event_date").cast("date")).where(in_force & where).select(*columns)
+
+        return rows(EVENTS, streamed).unionByName(rows(MERGED, merged)) if merges else rows(EVENTS, streamed)
+
+    def _merges(self, spark: SparkSession) -> dict[dt.date | None, int]:
+        """Up to which batch each date's files are merged; one small row per date."""
+        if not self.store.has_data(spark, MERGES):
+            return {}
+        latest = self.store.read(spark, MERGES).groupBy("event_date").agg(F.max("through").alias("through"))
+        return {r.event_date: r.through for r in latest.collect()}
+
     # -- reading the results -----------------------------------------------------
 
     def events(self, spark: SparkSession) -> DataFrame:
         """The clean event table built so far (one row per distinct id, plus ``event_date``)."""
-        return self.store.read(spark, EVENTS).select(*EVENT_COLUMNS, "event_date")
+        return self._stored_events(spark, *EVENT_COLUMNS, "event_date")
 
     def session_facts(self, spark: SparkSession) -> DataFrame:
         """The summary row of every session ingested so far."""

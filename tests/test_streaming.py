@@ -13,13 +13,27 @@ from compare import spark_rows
 from marketlens.operators import clickstream as C
 from marketlens.sources import events as ev
 from marketlens.sources.storage import Store
+from marketlens.streaming import ingest as module
 from marketlens.streaming.ingest import EventIngest
 
 
 @pytest.fixture()
 def arrivals(sf0001, scratch):
     """The event file cut into four files in arrival order, as a landing folder."""
+    return _land(pq.read_table(os.path.join(sf0001, "web_events.parquet")), scratch)
+
+
+@pytest.fixture()
+def few_dates(sf0001, scratch):
+    """The same for the events of three weeks, which leave fewer files."""
     table = pq.read_table(os.path.join(sf0001, "web_events.parquet"))
+    start = dt.datetime(2023, 3, 1, tzinfo=dt.timezone.utc)
+    times = table["created_at"].cast(pa.timestamp("us", "UTC"))
+    kept = pc.and_(pc.greater_equal(times, pa.scalar(start)), pc.less(times, pa.scalar(start + dt.timedelta(days=21))))
+    return _land(table.filter(kept), scratch)
+
+
+def _land(table, scratch):
     folder = os.path.join(scratch, "landing")
     os.makedirs(folder)
     n, k = table.num_rows, 4
@@ -118,3 +132,50 @@ def test_copies_of_events_without_a_time_count_once(spark, sf0001, scratch, arri
     for streamed, batch in ((ingest.conversion_by_source(spark), C.conversion_by_source(raw)),
                             (ingest.session_facts(spark), C.session_facts(raw))):
         assert sorted(spark_rows(streamed), key=repr) == sorted(spark_rows(batch), key=repr)
+
+
+def test_merged_event_files_hold_the_same_events(spark, scratch, few_dates, monkeypatch):
+    store = Store(os.path.join(scratch, "store"))
+    ingest = EventIngest(store)
+    ingest.run(spark, few_dates, files_per_batch=1, max_batches=3)
+    before = sorted(spark_rows(ingest.events(spark)), key=repr)
+    assert before
+
+    # A merge that stops after it has written its files, before readers switch to them.
+    write = module._replace_batch
+
+    def stop(*args):
+        write(*args)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(module, "_replace_batch", stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        ingest.merge_event_files(spark)
+    monkeypatch.setattr(module, "_replace_batch", write)
+    assert sorted(spark_rows(ingest.events(spark)), key=repr) == before
+
+    merged = ingest.merge_event_files(spark).collect()
+    assert sorted(spark_rows(ingest.events(spark)), key=repr) == before
+    assert sum(r.events for r in merged) == len(before)
+    assert max(r.files_before for r in merged) > 1
+    assert {r.files_after for r in merged} == {1}
+    again = ingest.merge_event_files(spark).collect()
+    assert {(r.event_date, r.events, 1, 1) for r in merged} == {tuple(r) for r in again}
+
+    # The stream goes on: copies of merged events are dropped, and new files can be merged again.
+    first = pq.read_table(os.path.join(few_dates, "part-000.parquet"))
+    pq.write_table(first, os.path.join(few_dates, "part-999.parquet"))
+    ingest.run(spark, few_dates, files_per_batch=1)
+    expected = sorted(spark_rows(ev.clean_events(spark.read.parquet(few_dates))), key=repr)
+    assert sorted(spark_rows(ingest.events(spark)), key=repr) == expected
+    restarted = EventIngest(store)
+    restarted.run(spark, few_dates, files_per_batch=1)
+    assert {r.files_after for r in restarted.merge_event_files(spark).collect()} == {1}
+    assert sorted(spark_rows(restarted.events(spark)), key=repr) == expected
+
+
+def test_large_dates_keep_several_files(spark, scratch, few_dates):
+    ingest = EventIngest(Store(os.path.join(scratch, "store")))
+    ingest.run(spark, few_dates, files_per_batch=1)
+    for row in ingest.merge_event_files(spark, rows_per_file=3).collect():
+        assert row.files_after <= -(-row.events // 3)
