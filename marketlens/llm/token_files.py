@@ -26,9 +26,9 @@ ROWS_PER_INDEX = 1_000
 _SPACE_BYTE = "Ġ"  # how byte-level vocabularies write a space
 # White space as Unicode defines it: byte-level vocabularies start a token before each run of it.
 _BLANK = "\t-\r \x85\xa0  -     　"
-# A word also ends before a stop or comma, so that it is one segment with and without them.
+# A word also ends before any ASCII punctuation, so that it is one segment with and without it.
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-_SEGMENTS = re.compile(f"[{_BLANK}]*(?:[{_LETTERS}]++(?=[.,])|[^{_BLANK}]+)|[{_BLANK}]+")
+_SEGMENTS = re.compile(f"[{_BLANK}]*(?:[{_LETTERS}]++(?=[!-/:-@\\[-`{{-~])|[^{_BLANK}]+)|[{_BLANK}]+")
 
 
 @lru_cache(2)

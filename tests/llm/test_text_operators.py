@@ -87,7 +87,8 @@ def test_token_files_hold_the_library_ids_in_order(spark, scratch, vocabulary):
     from tokenizers import Tokenizer
 
     path = os.path.join(vocabulary, "byte_bpe_50k.json")
-    library, texts = Tokenizer.from_file(path), [*ODD, "a <|endoftext|> b", "  two  spaces \n\n it's"]
+    library, texts = Tokenizer.from_file(path), [*ODD, "a <|endoftext|> b", "  two  spaces \n\n it's",
+                                                 "Don't!!! word$$$ \u00e9t\u00e9_[x]{y} they'll's 'tis a-b\u2014c \\n `q`"]
     rows = spark.createDataFrame([(len(texts) - k, t) for k, t in enumerate(texts)], "id long, text string")
     token_files.write_token_files(rows, token_files.read_tokenizer(path), scratch)
     start = 0
