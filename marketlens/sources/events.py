@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.functions.columns import utc_date
 from marketlens.sources.schemas import WEB_EVENTS
@@ -11,6 +12,7 @@ from marketlens.sources.tables import read_table
 
 EVENT_COLUMNS = [f.name for f in WEB_EVENTS.fields]
 CLEAN_EVENTS = "events"
+ROWS_PER_FILE = 1_000_000
 
 
 def read_web_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,20 +44,26 @@ def event_rows(
 
 
 def clean_events(events: DataFrame) -> DataFrame:
-    """One row per distinct id, all columns unchanged, plus ``event_date`` (UTC date)."""
-    return events.dropDuplicates(["id"]).withColumn("event_date", utc_date("created_at"))
+    """One row per distinct id, all columns unchanged, plus ``event_date`` (UTC date).
+
+    Copies share their date, so one shuffle both brings them together and deals the rows by date
+    for a table partitioned by it. A date has one part per started ``ROWS_PER_FILE`` rows, each in
+    one task, so a hot day is split and other days get one file.
+    """
+    dated = events.withColumn("event_date", utc_date("created_at"))
+    sizes = dated.groupBy(F.col("event_date").alias("_date")).agg(F.ceil(F.count("*") / ROWS_PER_FILE).alias("_parts"))
+    dealt = dated.join(F.broadcast(sizes), F.col("event_date").eqNullSafe(F.col("_date"))).withColumn(
+        "_part", F.pmod(F.xxhash64("id"), "_parts"))
+    return dealt.repartition("event_date", "_part").dropDuplicates(["event_date", "_part", "id"]).select(*dated.columns)
 
 
 def events_load(events: DataFrame, store: Store, table: str = CLEAN_EVENTS) -> DataFrame:
     """Store the clean event table partitioned by ``event_date`` and return it read back.
 
     The table is replaced as a whole, so a rerun, or a rerun after a stop mid-write,
-    leaves exactly one row per distinct id. Before writing, rows are rebalanced on
-    ``event_date`` so each date lands in a few well-sized files; adaptive execution
-    splits a date that holds a large share of the rows.
+    leaves exactly one row per distinct id.
     """
-    clean = clean_events(events).hint("rebalance", "event_date")
-    store.overwrite(clean, table, partition_by=["event_date"])
+    store.overwrite(clean_events(events), table, partition_by=["event_date"])
     return read_stored_events(events.sparkSession, store, table)
 
 

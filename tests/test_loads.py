@@ -94,3 +94,17 @@ def test_materialized_table_reads_back(spark, sf0001, scratch):
     raw = read_table(spark, sf0001, "runner_orders")
     stored = materialize_table(src.clean_deliveries(raw), Store(scratch), "deliveries")
     assert sorted(spark_rows(stored)) == sorted(spark_rows(src.clean_deliveries(raw)))
+
+
+def test_copies_are_dropped_in_the_shuffle_that_deals_events_by_date(spark, monkeypatch):
+    # Made-up events: one hot day, one event without a time, and a copy of each.
+    monkeypatch.setattr(ev, "ROWS_PER_FILE", 100)
+    day = F.when(F.col("id") < 900, F.lit("2023-01-01")).when(F.col("id") < 999, F.lit("2023-01-02")).cast("timestamp")
+    rows = spark.range(1000).select(
+        *[F.col("id") if f.name == "id" else (day if f.name == "created_at" else F.lit(None).cast(f.dataType)).alias(f.name)
+          for f in WEB_EVENTS.fields])
+    clean = ev.clean_events(rows.unionByName(rows))
+    assert "hashpartitioning(id" not in clean._jdf.queryExecution().executedPlan().toString()
+    assert clean.count() == clean.select("id").distinct().count() == 1000
+    assert {str(r.event_date): r["count"] for r in clean.groupBy("event_date").count().collect()} == {
+        "2023-01-01": 900, "2023-01-02": 99, "None": 1}
