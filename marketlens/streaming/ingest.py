@@ -40,9 +40,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import exact_ratio, utc_month_start
+from marketlens.functions.columns import exact_ratio, utc_date, utc_month_start
 from marketlens.operators import clickstream as ops
-from marketlens.sources.events import EVENT_COLUMNS, clean_events
+from marketlens.sources.events import EVENT_COLUMNS, ROWS_PER_FILE, clean_events
 from marketlens.sources.schemas import WEB_EVENTS
 from marketlens.sources.storage import Store
 
@@ -54,7 +54,6 @@ BATCH = "ingest_batch"
 VERSIONS = "state_versions"
 MERGED = "merged_events"
 MERGES = "event_merges"
-ROWS_PER_FILE = 1_000_000
 BATCH_BYTES = 8 << 30
 
 
@@ -99,16 +98,16 @@ class EventIngest:
 
     def _new_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
         spark = batch.sparkSession
-        rows = clean_events(batch)
         if not self.store.has_data(spark, EVENTS):
-            return rows
+            return clean_events(batch)
+        rows = batch.withColumn("event_date", utc_date("created_at"))
         # The batch's dates as literals, a few hundred at most, prune the stored partitions.
         # Events without a time have no date and are looked for among their like.
         dates = [r.event_date for r in rows.select("event_date").distinct().collect()]
         earlier = (F.col(BATCH) < batch_id) & _on_dates(dates)
         seen = self._stored_events(spark, F.col("event_date").alias("seen_date"), F.col("id").alias("seen_id"), where=earlier)
         same = (F.col("id") == F.col("seen_id")) & F.col("event_date").eqNullSafe(F.col("seen_date"))
-        return rows.join(seen, same, "left_anti")
+        return clean_events(rows.join(seen, same, "left_anti").drop("event_date"))
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         tag = F.lit(batch_id).cast("long").alias(BATCH)
@@ -128,9 +127,8 @@ class EventIngest:
             )
             _replace_batch(conversion.select("*", tag), self.store, CONVERSION, [BATCH])
             _replace_batch(ops.session_sums(new).select("*", tag), self.store, SESSIONS, [BATCH])
-            # Rebalanced on the date so each date lands in a few well-sized files per batch.
-            events = new.select("*", tag).hint("rebalance", "event_date")
-            _replace_batch(events, self.store, EVENTS, ["event_date", BATCH])
+            # The new rows are dealt by date already, so each date gets few files per batch.
+            _replace_batch(new.select("*", tag), self.store, EVENTS, ["event_date", BATCH])
         finally:
             new.unpersist()
 
