@@ -43,18 +43,26 @@ def event_rows(
     return rows
 
 
-def clean_events(events: DataFrame) -> DataFrame:
+def clean_events(events: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """One row per distinct id, all columns unchanged, plus ``event_date`` (UTC date).
 
     Copies share their date, so one shuffle both brings them together and deals the rows by date
     for a table partitioned by it. A date has one part per started ``ROWS_PER_FILE`` rows, each in
-    one task, so a hot day is split and other days get one file.
+    one task, so a hot day is split and other days get one file. Copies of ``stored`` events, given
+    by ``id`` and ``event_date``, are left out; these go through the same shuffle.
     """
     dated = events.withColumn("event_date", utc_date("created_at"))
-    sizes = dated.groupBy(F.col("event_date").alias("_date")).agg(F.ceil(F.count("*") / ROWS_PER_FILE).alias("_parts"))
-    dealt = dated.join(F.broadcast(sizes), F.col("event_date").eqNullSafe(F.col("_date"))).withColumn(
-        "_part", F.pmod(F.xxhash64("id"), "_parts"))
-    return dealt.repartition("event_date", "_part").dropDuplicates(["event_date", "_part", "id"]).select(*dated.columns)
+    rows = dated if stored is None else dated.withColumn("_stored", F.lit(False)).unionByName(
+        stored.select("id", "event_date", F.lit(True).alias("_stored")), allowMissingColumns=True)
+    sizes = rows.groupBy(F.col("event_date").alias("_date")).agg(F.ceil(F.count("*") / ROWS_PER_FILE).alias("_parts"))
+    dealt = rows.join(F.broadcast(sizes), F.col("event_date").eqNullSafe(F.col("_date"))).withColumn(
+        "_part", F.pmod(F.xxhash64("id"), "_parts")).repartition("event_date", "_part")
+    keys = ["event_date", "_part", "id"]
+    if stored is None:
+        return dealt.dropDuplicates(keys).select(*dated.columns)
+    others = F.struct(*[c for c in dated.columns if c not in keys])
+    found = dealt.groupBy(*keys).agg(F.bool_or("_stored").alias("_stored"), F.first(others).alias("_row"))
+    return found.where(~F.col("_stored")).select("id", "event_date", "_row.*").select(*dated.columns)
 
 
 def events_load(events: DataFrame, store: Store, table: str = CLEAN_EVENTS) -> DataFrame:

@@ -14,7 +14,7 @@ micro-batch, maintains four tables in a store:
 
 Exactly once. A re-sent copy carries the same id and the same ``created_at``, hence the
 same ``event_date``; a batch keeps only the ids not already stored by an *earlier*
-batch (an anti-join restricted to earlier batches and the batch's own dates). Every
+batch (a comparison restricted to earlier batches and the batch's own dates). Every
 write replaces just the partitions of the current batch (dynamic partition overwrite),
 so when a batch is replayed after a failure it rewrites the same rows, and the
 checkpoint guarantees a replayed batch reads the same files. The state needs no
@@ -100,14 +100,11 @@ class EventIngest:
         spark = batch.sparkSession
         if not self.store.has_data(spark, EVENTS):
             return clean_events(batch)
-        rows = batch.withColumn("event_date", utc_date("created_at"))
         # The batch's dates as literals, a few hundred at most, prune the stored partitions.
         # Events without a time have no date and are looked for among their like.
-        dates = [r.event_date for r in rows.select("event_date").distinct().collect()]
+        dates = [r.event_date for r in batch.select(utc_date("created_at").alias("event_date")).distinct().collect()]
         earlier = (F.col(BATCH) < batch_id) & _on_dates(dates)
-        seen = self._stored_events(spark, F.col("event_date").alias("seen_date"), F.col("id").alias("seen_id"), where=earlier)
-        same = (F.col("id") == F.col("seen_id")) & F.col("event_date").eqNullSafe(F.col("seen_date"))
-        return clean_events(rows.join(seen, same, "left_anti").drop("event_date"))
+        return clean_events(batch, self._stored_events(spark, "id", "event_date", where=earlier))
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         tag = F.lit(batch_id).cast("long").alias(BATCH)

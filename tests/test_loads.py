@@ -1,5 +1,7 @@
 """Load jobs store what they promise, and reruns leave the same tables."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from compare import spark_rows
@@ -108,3 +110,15 @@ def test_copies_are_dropped_in_the_shuffle_that_deals_events_by_date(spark, monk
     assert clean.count() == clean.select("id").distinct().count() == 1000
     assert {str(r.event_date): r["count"] for r in clean.groupBy("event_date").count().collect()} == {
         "2023-01-01": 900, "2023-01-02": 99, "None": 1}
+
+
+def test_copies_of_stored_events_are_dropped_in_the_one_shuffle_that_deals_events(spark):
+    # Made-up events: two copies of 1, a stored 2, and 3 and 4 without a time, of which 3 is stored.
+    day = dt.datetime(2023, 3, 1, 12, tzinfo=dt.timezone.utc)
+    rows = [(1, day, "a"), (1, day, "a"), (2, day, "b"), (3, None, "c"), (4, None, None)]
+    events = spark.createDataFrame(rows, "id long, created_at timestamp, uri string")
+    stored = spark.createDataFrame([(2, day.date()), (3, None), (9, day.date())], "id long, event_date date")
+    new = ev.clean_events(events, stored)
+    assert sorted((r.id, r.event_date, r.uri) for r in new.collect()) == [(1, day.date(), "a"), (4, None, None)]
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
