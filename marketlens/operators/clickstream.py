@@ -67,12 +67,30 @@ def session_sums(events: DataFrame) -> DataFrame:
     map-side partial step.
     """
     first = F.min(F.when(F.col("sequence_number") == 1, F.struct("id", "traffic_source", "browser")))
+    return events.groupBy("session_id").agg(first.alias("first"), *_session_figures())
+
+
+def _session_figures() -> list[Column]:
     kinds = {f"{kind}_events": F.count_if(F.col("event_type") == kind) for kind in FUNNEL_STEPS}
-    return events.groupBy("session_id").agg(
-        F.min("user_id").alias("user_id"), first.alias("first"),
+    return [
+        F.min("user_id").alias("user_id"),
         F.min("created_at").alias("session_start"), F.max("created_at").alias("session_end"),
         F.count(F.lit(1)).alias("events"), *[count.alias(name) for name, count in kinds.items()],
-        F.max("sequence_number").alias("max_sequence"))
+        F.max("sequence_number").alias("max_sequence")]
+
+
+def session_parts(events: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    """:func:`session_sums` with a row per session, source and browser, and its ``starts`` in the period.
+
+    Few sessions have more than one such row. Only numbers and times are aggregated, so Spark
+    hashes the events and doesn't sort them first.
+    """
+    begins = F.col("sequence_number") == 1
+    parts = events.groupBy("session_id", "traffic_source", "browser").agg(
+        F.min(F.when(begins, F.col("id"))).alias("_id"), F.count_if(begins).alias("_begun"),
+        F.count_if(begins & in_period("created_at", start, end)).alias("starts"), *_session_figures())
+    first = F.when(F.col("_begun") > 0, F.struct(F.col("_id").alias("id"), "traffic_source", "browser"))
+    return parts.withColumn("first", first).drop("_id", "_begun")
 
 
 def merge_session_sums(parts: DataFrame) -> DataFrame:

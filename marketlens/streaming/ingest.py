@@ -5,7 +5,7 @@ micro-batch, maintains four tables in a store:
 
 * ``stream_events``: the clean event table, partitioned by ``event_date`` and the
   micro-batch that delivered the rows (``ingest_batch``);
-* ``funnel_sessions``: per session and batch, the earliest event time and one flag per
+* ``funnel_sessions``: per session and batch, the earliest new event's time and one flag per
   funnel step;
 * ``conversion_sessions``: per session, source and batch, the period's session starts and
   purchase events;
@@ -108,25 +108,24 @@ class EventIngest:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         tag = F.lit(batch_id).cast("long").alias(BATCH)
-        # Kept for the two writes that use it. Recomputing it, after a lost executor, gives
+        # Kept for the two steps that use it. Recomputing it, after a lost executor, gives
         # the same rows: it reads only earlier batches' partitions, never this batch's.
         new = self._new_rows(batch, batch_id).persist()
+        # One shuffle by session serves all state tables. What copies would add is there already.
+        parts = ops.session_parts(new, self.start, self.end).persist()
         try:
-            sessions = batch.groupBy("session_id").agg(
-                F.min("created_at").alias("first_ts"),
-                *[F.max(F.col("event_type") == s).alias(f"has_{s}") for s in ops.FUNNEL_STEPS],
-            )
-            _replace_batch(sessions.select("*", tag), self.store, FUNNEL, [BATCH])
-            start = (F.col("sequence_number") == 1) & ops.in_period("created_at", self.start, self.end)
-            conversion = new.groupBy("session_id", "traffic_source").agg(
-                F.count_if(start).alias("starts"),
-                F.count_if(F.col("event_type") == "purchase").alias("purchases"),
-            )
-            _replace_batch(conversion.select("*", tag), self.store, CONVERSION, [BATCH])
-            _replace_batch(ops.session_sums(new).select("*", tag), self.store, SESSIONS, [BATCH])
+            flags = [(F.col(f"{s}_events") > 0).alias(f"has_{s}") for s in ops.FUNNEL_STEPS]
+            states = {
+                FUNNEL: parts.select("session_id", F.col("session_start").alias("first_ts"), *flags),
+                CONVERSION: parts.select("session_id", "traffic_source", "starts", F.col("purchase_events").alias("purchases")),
+                SESSIONS: parts.drop("traffic_source", "browser", "starts"),
+            }
+            for table, state in states.items():
+                _replace_batch(state.select("*", tag), self.store, table, [BATCH])
             # The new rows are dealt by date already, so each date gets few files per batch.
             _replace_batch(new.select("*", tag), self.store, EVENTS, ["event_date", BATCH])
         finally:
+            parts.unpersist()
             new.unpersist()
 
     # -- running ---------------------------------------------------------------

@@ -179,3 +179,16 @@ def test_large_dates_keep_several_files(spark, scratch, few_dates):
     ingest.run(spark, few_dates, files_per_batch=1)
     for row in ingest.merge_event_files(spark, rows_per_file=3).collect():
         assert row.files_after <= -(-row.events // 3)
+
+
+def test_session_states_share_one_shuffle_and_sort_no_events(spark, sf0001):
+    raw = spark.read.parquet(os.path.join(sf0001, "web_events.parquet")).dropDuplicates(["id"]).localCheckpoint()
+    # Made-up sessions that change their source or browser on the way.
+    mixed = raw.withColumn("browser", F.when(F.col("id") % 3 == 0, "Other").otherwise(F.col("browser"))).withColumn(
+        "traffic_source", F.when(F.col("id") % 5 == 0, "Other").otherwise(F.col("traffic_source")))
+    parts = C.session_parts(mixed)
+    plan = parts._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Sort" not in plan
+    merged = C.merge_session_sums(parts)
+    expected = C.session_sums(mixed).select(merged.columns)
+    assert sorted(spark_rows(merged), key=repr) == sorted(spark_rows(expected), key=repr)
