@@ -5,13 +5,14 @@ a text in which every two neighbouring pieces would come out again if just the t
 merged anew. The encoder looks for that split from left to right: it takes the longest piece
 an Aho-Corasick automaton found at a position, checks it against the piece before, tries
 shorter ones, and steps back when none fits. Positions from which no split succeeded are
-marked in a bit field and not entered again.
+marked in a bit field and not entered again. Each piece remembers what can follow it.
 """
 
 from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 import ahocorasick
@@ -21,12 +22,52 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.segments import SegmentEncoder
+from marketlens.llm.segments import CACHE_ENTRIES, CACHED_LENGTH, SegmentEncoder
 
 SPACE = "▁"
 _PAIR_CACHE = 1 << 19
 
 
+class _Segments(dict):
+    """Ids of the segments met; others are encoded when they are asked for."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self.encode = encode
+
+    def __missing__(self, segment: str) -> bytes:
+        ids = self.encode(segment)
+        if len(segment) <= CACHED_LENGTH:
+            self[segment] = ids
+        return ids
+
+
+class _SegmentEncoder(SegmentEncoder):
+    """Encodes segments one by one, which spares gathering the new ones of many texts first."""
+
+    def __init__(self, split: Callable[[str], list[str]], encode: Callable[[str], bytes]):
+        self.split, self.known = split, _Segments(encode)
+
+    def ids(self, texts: list[str]) -> list[bytes]:
+        known, split = self.known, self.split
+        out = [b"".join(map(known.__getitem__, split(text))) for text in texts]
+        if len(known) > CACHE_ENTRIES:
+            known.clear()
+        return out
+
+
+class _Piece(dict):
+    """A piece with its ids, and what can follow it: for the longest piece found there, the longest that fits."""
+
+    __slots__ = ("codec", "ids", "size", "text")
+
+    def __init__(self, codec: PieceCodec, text: str, ids: bytes):
+        self.codec, self.text, self.size, self.ids = codec, text, len(text), ids
+
+    def __missing__(self, longest: str) -> _Piece | None:
+        found = self[longest] = self.codec.following(self.text, longest)
+        return found
+
+
 class PieceCodec:
     """Encoder and decoder of one model, given as the bytes of its file.
 
@@ -47,11 +88,14 @@ class PieceCodec:
         }
         self.ranks = {p: -library.get_score(i) for p, i in self.ids.items()}
         self.automaton = ahocorasick.Automaton()
+        # What to try after a piece: the longest one that it starts with, at last its first character.
+        self.shorter = {}
         for piece in self.ids:
             if len(piece) > 1:
-                self.automaton.add_word(piece, len(piece))
+                self.automaton.add_word(piece, len(piece) - 1)
+                self.shorter[piece] = next((piece[:n] for n in range(len(piece) - 1, 1, -1) if piece[:n] in self.ids), piece[0])
         self.automaton.make_automaton()
-        self.compatible = lru_cache(_PAIR_CACHE)(self._compatible)
+        self.start, self.met, self.pairs = _Piece(self, "", b""), {}, 0
         # Pieces reach across neither a space sign that ends a word nor a character that only stands alone.
         inner = {c for p in self.ids if len(p) > 1 for c in p}
         alone = "".join(re.escape(c) for c in "\n\r\t" if c not in inner)
@@ -59,7 +103,7 @@ class PieceCodec:
             cut = re.compile(".+", re.DOTALL)
         else:
             cut = re.compile(f"{SPACE}+[^{SPACE}{alone}]*|[^{SPACE}{alone}]+" + (f"|[{alone}]" if alone else ""))
-        self.encoder = SegmentEncoder(lambda text: cut.findall(self.normalize(text)), self._encode_all)
+        self.encoder = _SegmentEncoder(lambda text: cut.findall(self.normalize(text)), self._encode)
         spelled = [b""] * size
         for piece, i in self.ids.items():
             spelled[i] = piece.replace(SPACE, " ").encode()
@@ -85,37 +129,49 @@ class PieceCodec:
     def _compatible(self, left: str, right: str) -> bool:
         return self.merge(left + right) == ([left, right] if left else [right])
 
-    def split(self, text: str) -> list[str]:
-        """The model's pieces of a normalized text; characters without a piece stay single."""
-        longer: dict[int, list[int]] = {}
-        for end, n in self.automaton.iter(text):
-            longer.setdefault(end - n + 1, []).append(n)
-        compatible, size = self.compatible, len(text)
-        failed, before, pieces, tried, at = 0, "", [], [], 0
-        lengths = longer.get(0, ())
-        options = len(lengths)  # the next length to try from the back; 0 stands for one character
+    def following(self, before: str, piece: str) -> _Piece | None:
+        """The longest piece that ``piece`` starts with and that can stand after ``before``."""
+        while piece and not self._compatible(before, piece):
+            piece = self.shorter.get(piece, "")
+        self.pairs += 1
+        if piece and piece not in self.met:
+            known = [self.ids[piece]] if piece in self.ids else [self.byte_ids[b] for b in piece.encode()]
+            self.met[piece] = _Piece(self, piece, array("i", known).tobytes())
+        return self.met.get(piece)
+
+    def _split(self, text: str) -> list[_Piece]:
+        if self.pairs > _PAIR_CACHE:
+            for piece in (self.start, *self.met.values()):
+                piece.clear()
+            self.met.clear()
+            self.pairs = 0
+        # Matches come by their end, so the longest one of each position is what stays.
+        reach = {end - before_end: end + 1 for end, before_end in self.automaton.iter(text)}.get
+        size, failed, before, pieces, at = len(text), 0, self.start, [], 0
+        piece = text[: reach(0, 1)]
         while at < size:
-            while options >= 0:
-                end = at + (lengths[options - 1] if options else 1)
-                options -= 1
-                piece = text[at:end]
-                if not failed >> end & 1 and compatible(before, piece):
-                    pieces.append(piece)
-                    tried.append(options)
-                    before, at, lengths = piece, end, longer.get(end, ())
-                    options = len(lengths)
-                    break
-            else:
+            found = before[piece]
+            if found is None:
                 failed |= 1 << at
-                at -= len(pieces.pop())
-                before, lengths, options = pieces[-1] if pieces else "", longer.get(at, ()), tried.pop()
+                last = pieces.pop()
+                at -= last.size
+                before, piece = pieces[-1] if pieces else self.start, self.shorter.get(last.text, "")
+                continue
+            end = at + found.size
+            if failed and failed >> end & 1:
+                piece = self.shorter.get(found.text, "")
+                continue
+            pieces.append(found)
+            before, at = found, end
+            piece = text[end : reach(end, end + 1)]
         return pieces
 
-    def _encode_all(self, segments: list[str]) -> list[bytes]:
-        return [
-            array("i", [i for p in self.split(s) for i in ([self.ids[p]] if p in self.ids else [self.byte_ids[b] for b in p.encode()])]).tobytes()
-            for s in segments
-        ]
+    def split(self, text: str) -> list[str]:
+        """The model's pieces of a normalized text; characters without a piece stay single."""
+        return [piece.text for piece in self._split(text)]
+
+    def _encode(self, segment: str) -> bytes:
+        return b"".join([piece.ids for piece in self._split(segment)])
 
     def encode(self, text: str) -> list[int]:
         return np.frombuffer(self.encoder.ids([text])[0], np.int32).tolist()

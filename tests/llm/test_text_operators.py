@@ -83,6 +83,26 @@ def test_pieces_equal_the_library(spark, vocabulary):
         assert codec.decode(broken) == library.decode(broken)
 
 
+def test_pieces_remember_what_can_follow_them(vocabulary, monkeypatch):
+    import sentencepiece
+
+    path = os.path.join(vocabulary, "piece_bpe_32k.model")
+    library, codec, rng = sentencepiece.SentencePieceProcessor(model_file=path), pieces.PieceCodec(pieces.read_model(path)), random.Random(5)
+    words = ["".join(rng.choice("aeinrstlo\u00e9!\u6f22") for _ in range(rng.randrange(1, 60))) for _ in range(300)]
+    merged, merge = [], codec.merge
+    monkeypatch.setattr(codec, "merge", lambda text: merged.append(text) or merge(text))
+    for word in words:
+        assert codec.encode(word) == library.encode(word)
+    assert merged and all(len(word) <= 48 for word in codec.encoder.known)
+    merged.clear()
+    codec.encoder.known.clear()
+    assert [codec.encode(word) for word in words] == [library.encode(word) for word in words] and not merged
+    # Forgetting the pairs, as when there are too many, changes nothing.
+    monkeypatch.setattr(pieces, "_PAIR_CACHE", 20)
+    codec.encoder.known.clear()
+    assert [codec.encode(word) for word in words] == [library.encode(word) for word in words] and merged
+
+
 def test_token_files_hold_the_library_ids_in_order(spark, scratch, vocabulary):
     from tokenizers import Tokenizer
 
