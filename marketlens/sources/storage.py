@@ -13,6 +13,9 @@ import re
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+# Ids and times take about half the space that they take under the default codec.
+COMPRESSION = "zstd"
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder: ``spark.checkpoint.dir`` as set on the session.
@@ -78,7 +81,7 @@ class Store:
 
     def overwrite(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
         """Replace table ``name`` with ``df``; rerunning gives the same table."""
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("overwrite").option("compression", COMPRESSION)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))

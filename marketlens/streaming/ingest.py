@@ -44,7 +44,7 @@ from marketlens.functions.columns import exact_ratio, utc_date, utc_month_start
 from marketlens.operators import clickstream as ops
 from marketlens.sources.events import EVENT_COLUMNS, ROWS_PER_FILE, clean_events
 from marketlens.sources.schemas import WEB_EVENTS
-from marketlens.sources.storage import Store
+from marketlens.sources.storage import COMPRESSION, Store
 
 EVENTS = "stream_events"
 FUNNEL = "funnel_sessions"
@@ -73,6 +73,7 @@ def _replace_batch(df: DataFrame, store: Store, table: str, partition_by: list[s
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("compression", COMPRESSION)
         .partitionBy(*partition_by)
         .parquet(store.path(table))
     )

@@ -192,3 +192,13 @@ def test_session_states_share_one_shuffle_and_sort_no_events(spark, sf0001):
     merged = C.merge_session_sums(parts)
     expected = C.session_sums(mixed).select(merged.columns)
     assert sorted(spark_rows(merged), key=repr) == sorted(spark_rows(expected), key=repr)
+
+
+def test_stored_tables_are_packed_tightly(spark, scratch, few_dates):
+    store = Store(os.path.join(scratch, "store"))
+    EventIngest(store).run(spark, few_dates)
+    store.overwrite(spark.range(3), "numbers")
+    for table in (module.EVENTS, module.FUNNEL, module.CONVERSION, module.SESSIONS, "numbers"):
+        files = [os.path.join(at, f) for at, _, names in os.walk(store.path(table)) for f in names if f.endswith(".parquet")]
+        groups = [meta.row_group(k) for meta in map(pq.read_metadata, files) for k in range(meta.num_row_groups)]
+        assert {group.column(0).compression for group in groups} == {"ZSTD"}
